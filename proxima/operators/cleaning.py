@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proxima.functions.text import fits_int32, null_if_token, parse_decimal, parse_int32, round_half_away
+from proxima.functions.text import fits_int32, is_decimal, parse_decimal, parse_int32, round_half_away
 from proxima.functions.xml import flatten_locations
-from proxima.settings import FACILITY_COLUMNS, POSTAL_PROVINCE, SALES_AREA_TEXT
+from proxima.settings import FACILITY_COLUMNS, NULL_TOKENS, POSTAL_PROVINCE, SALES_AREA_TEXT
 
 SALES_FIELDS = ("address", "area_name", "price", "lat", "lng")
 POSTAL_FIELDS = ("postal_code", "city", "province_abbr", "time_zone", "latitude", "longitude")
@@ -29,48 +29,65 @@ def _all_present(fields) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in fields])
 
 
-def sales_checked(rows: DataFrame) -> DataFrame:
-    """Raw sales rows with missing-value tokens nulled, typed values and a status.
+def _present(c: str) -> F.Column:
+    """True when a raw field holds a value: not null and not a missing-value token."""
+    return F.col(c).isNotNull() & ~F.col(c).isin(*NULL_TOKENS)
+
+
+def _sales_rules() -> dict[str, F.Column]:
+    """The sales rules as boolean columns over the raw text fields.
 
-    Adds ``price_value``, ``lat_value``, ``lng_value`` (64-bit), ``price_rounded``,
-    ``reason`` (``bad_price``, ``price_out_of_range`` or ``bad_coordinate``) and
-    ``status`` (``incomplete``, ``invalid`` or ``valid``).  ``raw_value`` is the
-    text of the first offending field.
+    No missing-value token is a decimal number, so the number checks can read
+    the raw text directly; keeping each rule a small expression of raw columns
+    lets Spark compile the whole filter into one generated function.
     """
-    others = [c for c in rows.columns if c not in SALES_FIELDS]
-    t = rows.select(*others, *[null_if_token(F.col(c)).alias(c) for c in SALES_FIELDS])
-    price_value = parse_decimal(F.col("price"))
-    price_rounded = round_half_away(price_value)
-    lat_value = parse_decimal(F.col("lat"))
-    lng_value = parse_decimal(F.col("lng"))
-    t = t.select(
-        "*",
-        price_value.alias("price_value"),
-        price_rounded.alias("price_rounded"),
-        lat_value.alias("lat_value"),
-        lng_value.alias("lng_value"),
+    price = parse_decimal(F.col("price"))
+    return {
+        "complete": reduce(lambda a, b: a & b, [_present(c) for c in SALES_FIELDS]),
+        "price_ok": is_decimal(F.col("price")),
+        "price_fits": fits_int32(round_half_away(price)),
+        "point_ok": is_decimal(F.col("lat")) & is_decimal(F.col("lng")),
+    }
+
+
+def sales_valid(rows: DataFrame) -> DataFrame:
+    """Raw sales rows that are complete and type, with their 64-bit values."""
+    r = _sales_rules()
+    return rows.where(r["complete"] & r["price_ok"] & r["price_fits"] & r["point_ok"]).select(
+        *rows.columns,
+        parse_decimal(F.col("price")).alias("price_value"),
+        round_half_away(parse_decimal(F.col("price"))).alias("price_rounded"),
+        parse_decimal(F.col("lat")).alias("lat_value"),
+        parse_decimal(F.col("lng")).alias("lng_value"),
     )
-    complete = _all_present(SALES_FIELDS)
+
+
+def sales_checked(rows: DataFrame) -> DataFrame:
+    """Raw sales rows with a ``status`` (``incomplete``, ``invalid`` or ``valid``),
+    the ``reason`` of an invalid row (``bad_price``, ``price_out_of_range`` or
+    ``bad_coordinate``) and ``raw_value``, the text of its first offending field."""
+    r = _sales_rules()
     reason = (
-        F.when(F.col("price_value").isNull(), F.lit("bad_price"))
-        .when(~fits_int32(F.col("price_rounded")), F.lit("price_out_of_range"))
-        .when(F.col("lat_value").isNull() | F.col("lng_value").isNull(), F.lit("bad_coordinate"))
+        F.when(~r["price_ok"], F.lit("bad_price"))
+        .when(~r["price_fits"], F.lit("price_out_of_range"))
+        .when(~r["point_ok"], F.lit("bad_coordinate"))
     )
     raw_value = (
-        F.when(F.col("reason").isin("bad_price", "price_out_of_range"), F.col("price"))
-        .when(F.col("lat_value").isNull(), F.col("lat"))
-        .when(F.col("reason").isNotNull(), F.col("lng"))
+        F.when(~r["price_ok"] | ~r["price_fits"], F.col("price"))
+        .when(~is_decimal(F.col("lat")), F.col("lat"))
+        .otherwise(F.col("lng"))
     )
-    return (
-        t.withColumn("reason", F.when(complete, reason))
-        .withColumn("status", F.when(~complete, "incomplete").when(F.col("reason").isNotNull(), "invalid").otherwise("valid"))
-        .withColumn("raw_value", raw_value)
+    return rows.select(
+        *rows.columns,
+        F.when(~r["complete"], F.lit("incomplete")).when(reason.isNotNull(), F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
+        F.when(r["complete"], reason).alias("reason"),
+        F.when(r["complete"] & reason.isNotNull(), raw_value).alias("raw_value"),
     )
 
 
-def dedupe_sales(checked: DataFrame) -> DataFrame:
+def dedupe_sales(valid: DataFrame) -> DataFrame:
     """Distinct valid sales per tag, compared as parsed 64-bit values before rounding."""
-    return checked.where(F.col("status") == "valid").select(
+    return valid.select(
         "extract_tag", "address", "area_name", "price_value", "price_rounded", "lat_value", "lng_value"
     ).dropDuplicates(["extract_tag", "address", "area_name", "price_value", "lat_value", "lng_value"])
 
@@ -95,37 +112,36 @@ def clean_sales(rows: DataFrame, area_text: str = SALES_AREA_TEXT) -> DataFrame:
     ``area_text`` stay.  Prices are rounded half away from zero; coordinates are
     narrowed to 32-bit floats after de-duplication.
     """
-    return stored_sales(dedupe_sales(sales_checked(rows)), area_text)
+    return stored_sales(dedupe_sales(sales_valid(rows)), area_text)
 
 
 def quarantined_sales(rows: DataFrame) -> DataFrame:
     """Complete raw sales rows that cannot be typed, with the reason and raw text."""
-    return sales_checked(rows).where(F.col("status") == "invalid").select(
+    return sales_checked(rows).where(F.col("reason").isNotNull()).select(
         "landing_id", "line_no", "reason", "raw_value"
     )
 
 
+def _postal_rules() -> dict[str, F.Column]:
+    return {
+        "complete": reduce(lambda a, b: a & b, [_present(c) for c in POSTAL_FIELDS]),
+        "zone_ok": parse_int32(F.col("time_zone")).isNotNull(),
+        "point_ok": is_decimal(F.col("latitude")) & is_decimal(F.col("longitude")),
+    }
+
+
 def postal_checked(rows: DataFrame) -> DataFrame:
-    """Raw postal rows with tokens nulled, typed values, ``reason`` and ``status``."""
-    others = [c for c in rows.columns if c not in POSTAL_FIELDS]
-    t = rows.select(*others, *[null_if_token(F.col(c)).alias(c) for c in POSTAL_FIELDS])
-    t = t.select(
-        "*",
-        parse_int32(F.col("time_zone")).alias("time_zone_value"),
-        parse_decimal(F.col("latitude")).alias("lat_value"),
-        parse_decimal(F.col("longitude")).alias("lng_value"),
-    )
-    complete = _all_present(POSTAL_FIELDS)
-    reason = F.when(F.col("time_zone_value").isNull(), F.lit("bad_time_zone")).when(
-        F.col("lat_value").isNull() | F.col("lng_value").isNull(), F.lit("bad_coordinate")
-    )
-    raw_value = F.when(F.col("reason") == "bad_time_zone", F.col("time_zone")).when(
-        F.col("lat_value").isNull(), F.col("latitude")
-    ).when(F.col("reason").isNotNull(), F.col("longitude"))
-    return (
-        t.withColumn("reason", F.when(complete, reason))
-        .withColumn("status", F.when(~complete, "incomplete").when(F.col("reason").isNotNull(), "invalid").otherwise("valid"))
-        .withColumn("raw_value", raw_value)
+    """Raw postal rows with ``status``, ``reason`` and ``raw_value`` as for sales."""
+    r = _postal_rules()
+    reason = F.when(~r["zone_ok"], F.lit("bad_time_zone")).when(~r["point_ok"], F.lit("bad_coordinate"))
+    raw_value = F.when(~r["zone_ok"], F.col("time_zone")).when(
+        ~is_decimal(F.col("latitude")), F.col("latitude")
+    ).otherwise(F.col("longitude"))
+    return rows.select(
+        *rows.columns,
+        F.when(~r["complete"], F.lit("incomplete")).when(reason.isNotNull(), F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
+        F.when(r["complete"], reason).alias("reason"),
+        F.when(r["complete"] & reason.isNotNull(), raw_value).alias("raw_value"),
     )
 
 
@@ -134,20 +150,21 @@ def clean_postal(rows: DataFrame, province: str = POSTAL_PROVINCE) -> DataFrame:
 
     Codes keep their case and blanks; coordinates are narrowed to 32-bit floats.
     """
-    return postal_checked(rows).where((F.col("status") == "valid") & (F.col("province_abbr") == province)).select(
+    r = _postal_rules()
+    return rows.where(r["complete"] & r["zone_ok"] & r["point_ok"] & (F.col("province_abbr") == province)).select(
         "postal_code",
         "city",
         "province_abbr",
-        F.col("time_zone_value").alias("time_zone"),
-        F.col("lat_value").cast("float").alias("latitude"),
-        F.col("lng_value").cast("float").alias("longitude"),
+        parse_int32(F.col("time_zone")).alias("time_zone"),
+        parse_decimal(F.col("latitude")).cast("float").alias("latitude"),
+        parse_decimal(F.col("longitude")).cast("float").alias("longitude"),
         "extract_tag",
     )
 
 
 def quarantined_postal(rows: DataFrame) -> DataFrame:
     """Complete raw postal rows whose time zone or coordinates cannot be typed."""
-    return postal_checked(rows).where(F.col("status") == "invalid").select(
+    return postal_checked(rows).where(F.col("reason").isNotNull()).select(
         "landing_id", "line_no", "reason", "raw_value"
     )
 

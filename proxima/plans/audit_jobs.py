@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from proxima.operators.cleaning import SALES_FIELDS, dedupe_sales, quarantined_sales, sales_checked
+from proxima.operators.cleaning import SALES_FIELDS, dedupe_sales, quarantined_sales, sales_checked, sales_valid
 from proxima.plans.context import Inputs
 from proxima.plans.sources import RawTables
 from proxima.settings import FACILITY_COLUMNS, NULL_TOKENS, SALES_AREA_TEXT, SALES_DATASET
@@ -20,14 +20,15 @@ def batch_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw_rows = incomplete + invalid + duplicate + outside + stored.
     """
     raw = RawTables.read(spark, sf_dir)
-    checked = sales_checked(raw.current_sale_rows())
+    rows = raw.current_sale_rows()
+    checked = sales_checked(rows)
     by_status = checked.groupBy("extract_tag").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.when(F.col("status") == "incomplete", 1)).alias("incomplete_rows"),
         F.count(F.when(F.col("status") == "invalid", 1)).alias("invalid_rows"),
         F.count(F.when(F.col("status") == "valid", 1)).alias("valid_rows"),
     )
-    distinct = dedupe_sales(checked).groupBy("extract_tag").agg(
+    distinct = dedupe_sales(sales_valid(rows)).groupBy("extract_tag").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count(F.when(F.col("address").contains(SALES_AREA_TEXT), 1)).alias("stored_rows"),
     )

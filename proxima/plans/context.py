@@ -2,41 +2,69 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from proxima.operators.features import geocode
 from proxima.plans.sources import RawTables
-from proxima.session import materialise
+from proxima.session import scratch_path
+
+# Stored source tables per (application, folder, raw-file fingerprint): the
+# Parquet path of each derived table already written in this application.
+_STORED: dict[tuple, dict[str, str]] = {}
+
+
+def raw_fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Paths, sizes and modification times of a folder's raw Parquet files.
+
+    Read from file metadata only (the binary-file source skips the contents
+    when they are not selected), so it costs one small listing job.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        .where(F.col("path").contains(".parquet"))
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
 
 
 class Inputs:
     """Source tables derived from one folder of landed raw tables.
 
-    Each derived table is computed once and written to the shared folder, the
-    way the refresh stores its source tables, so every job that reads it
-    starts from stored rows instead of re-running the cleaning.
+    Each derived table is computed once, written to the shared folder the way
+    the refresh stores its source tables, and reused by every later job of the
+    same application while the raw files are unchanged; a changed or new raw
+    file gives new tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.raw = RawTables.read(spark, folder)
+        key = (spark.sparkContext.applicationId, folder, raw_fingerprint(spark, folder))
+        self._stored = _STORED.setdefault(key, {})
 
-    @cached_property
+    def _table(self, name: str, build) -> DataFrame:
+        path = self._stored.get(name)
+        if path is None:
+            path = scratch_path(self.spark, name)
+            build().write.parquet(path)
+            self._stored[name] = path
+        return self.spark.read.parquet(path)
+
+    @property
     def sales(self) -> DataFrame:
-        return materialise(self.raw.sales(), "sales")
+        return self._table("sales", self.raw.sales)
 
-    @cached_property
+    @property
     def postal(self) -> DataFrame:
-        return materialise(self.raw.postal(), "postal")
+        return self._table("postal", self.raw.postal)
 
-    @cached_property
+    @property
     def facilities(self) -> DataFrame:
-        return materialise(self.raw.facilities(), "facilities")
+        return self._table("facilities", self.raw.facilities)
 
-    @cached_property
+    @property
     def geocoded(self) -> DataFrame:
-        from proxima.operators.features import geocode
-
-        return materialise(geocode(self.facilities, self.postal), "geocoded")
+        return self._table("geocoded", lambda: geocode(self.facilities, self.postal))

@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proxima.session import scratch_path
@@ -121,14 +122,19 @@ class Lake:
     def replace_batches(self, table: str, df: DataFrame, tags: list[str]) -> None:
         """Replace the batches of ``tags`` with ``df`` in one write.
 
-        Covered tags are first cleared, then every row of ``df`` is written with
-        a dynamic partition overwrite, so a covered tag without rows ends empty.
+        Rows are written with a dynamic partition overwrite, which replaces the
+        batch of every tag that has rows.  The write also observes which tags it
+        wrote, and each covered tag that got no rows is then cleared with a
+        static overwrite, so an empty re-run empties its batch.
         """
-        for tag in tags:
-            self.clear_batch(table, tag)
         cols = self.columns(table)
-        (df.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name(table), overwrite=True))
+        seen = Observation(f"tags_{table}")
+        observed = df.select(*cols).observe(seen, F.collect_set("extract_tag").alias("tags"))
+        observed.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table), overwrite=True)
+        written = set(seen.get.get("tags") or [])
+        for tag in tags:
+            if tag not in written:
+                self.clear_batch(table, tag)
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace a whole table (derived tables are rebuilt in full)."""

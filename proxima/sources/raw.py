@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proxima.session import materialise
+
 RAW_TABLES = ("landings", "sale_rows", "postal_rows", "facility_locations")
 
 # Which raw row table holds the rows of each dataset's landings.
@@ -21,8 +23,26 @@ ROWS_OF_DATASET = {
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One raw table stored as ``{folder}/{name}.parquet``; row tables are spread
+    over the cores."""
+    df = spark.read.parquet(f"{folder}/{name}.parquet")
+    return df if name == "landings" else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Re-store ``df`` in one file per core when its scan is narrower than that.
+
+    A file written as one Parquet row group is read by one task however large
+    it is, and filters pushed into that scan would run the text parsing of a
+    whole feed on one core; a plain repartition does not help because filters
+    move below it.  Such an input is written round-robin into the shared folder
+    and read back in parallel.  Large inputs already arrive in many splits and
+    are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def current_landings(landings: DataFrame, dataset: str | None = None, as_of=None) -> DataFrame:
