@@ -43,3 +43,40 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make the Python package in ``package_dir`` importable on executors.
+
+    Zips the package once per application and adds it with ``addPyFile``, as
+    ``--py-files`` would, so Python tasks (pandas map steps) can import the
+    helpers they call.
+    """
+    import os
+    import zipfile
+
+    root = os.path.abspath(package_dir)
+    key = (spark.sparkContext.applicationId, root)
+    if key in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    folder = base[len("file:"):] if base.startswith("file:") else tempfile.mkdtemp(prefix="proxima-code-")
+    target = os.path.join(folder, f"{os.path.basename(root)}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this library to the executors (see ``ship_package``)."""
+    import os
+
+    ship_package(spark, os.path.dirname(os.path.abspath(__file__)))
