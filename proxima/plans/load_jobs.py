@@ -50,6 +50,8 @@ def store_sales(lake: Lake, raw: RawTables, as_of=None, tags: list[str] | None =
     current = current_landings(raw.landings, SALES_DATASET, as_of)
     if tags is None:
         tags = landing_tags(current, SALES_DATASET)
+    else:
+        current = current.where(F.col("extract_tag").isin(*tags))
     rows = rows_of_landings(raw.sale_rows, current)
     lake.declare(SALES_TABLE, SALES_SCHEMA)
     lake.declare(SALES_QUARANTINE, QUARANTINE_SCHEMA)

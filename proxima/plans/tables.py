@@ -130,7 +130,13 @@ class Lake:
         cols = self.columns(table)
         seen = Observation(f"tags_{table}")
         observed = df.select(*cols).observe(seen, F.collect_set("extract_tag").alias("tags"))
-        observed.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table), overwrite=True)
+        conf = self.spark.conf
+        before = conf.get("spark.sql.sources.partitionOverwriteMode")
+        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            observed.write.insertInto(self.name(table), overwrite=True)
+        finally:
+            conf.set("spark.sql.sources.partitionOverwriteMode", before)
         written = set(seen.get.get("tags") or [])
         for tag in tags:
             if tag not in written:
