@@ -303,6 +303,169 @@ prices AS (
   FROM sales s JOIN span USING (property_address) GROUP BY ALL)
 SELECT *, CAST(last_price AS BIGINT) - first_price AS price_change FROM prices WHERE first_price <> last_price"""
 
+_POINT_MINIMA = f"""
+, points AS (SELECT DISTINCT property_address, latitude, longitude FROM sales),
+point_minima AS (
+  SELECT p.property_address, p.latitude, p.longitude,
+         {', '.join(f"MIN(CASE WHEN g.facility_display_name = '{c}' THEN {_haversine('p.latitude', 'p.longitude', 'g.latitude', 'g.longitude')} END) AS {p}_proximity" for c, p in _CATS)}
+  FROM points p CROSS JOIN geocoded g GROUP BY ALL)"""
+
+_DIMENSION = f"""
+, dimension AS (
+  SELECT a.property_address,
+         {', '.join(f"CAST(COALESCE(n.{p}_count, 0) AS INTEGER) AS {p}_nearby" for _, p in _CATS)},
+         {', '.join(f"c.{p}_proximity" for _, p in _CATS)}
+  FROM (SELECT DISTINCT property_address FROM sales) a
+  LEFT JOIN count_view n ON a.property_address = n.property_address
+  LEFT JOIN closest_view c ON a.property_address = c.property_address)"""
+
+NEAREST_K_FACILITIES_SQL = _with(*_ALL) + """
+, busiest AS (SELECT property_address FROM sales GROUP BY property_address
+              ORDER BY COUNT(*) DESC, property_address ASC LIMIT 1)
+SELECT facility_location, facility_type, facility_proximity FROM proximities
+WHERE property_address = (SELECT property_address FROM busiest) AND facility_category = 'Outdoor Rink'
+ORDER BY facility_proximity NULLS LAST, facility_location, facility_type
+LIMIT 5"""
+
+EXPANDING_RADIUS_CLOSEST_SQL = _with(_CURRENT, _SALES, _POSTAL, _FACILITIES, _GEOCODED) + _POINT_MINIMA + """
+SELECT * FROM point_minima"""
+
+K_NEAREST_SITES_PER_POINT_SQL = _with(_CURRENT, _SALES, _POSTAL, _FACILITIES, _GEOCODED) + f"""
+, points AS (SELECT DISTINCT property_address, latitude, longitude FROM sales),
+sites AS (SELECT DISTINCT location_name, facility_display_name, facility_type, latitude, longitude FROM geocoded),
+ranked AS (
+  SELECT p.property_address, p.latitude, p.longitude, s.location_name AS facility_location,
+         s.facility_display_name AS facility_category, s.facility_type,
+         {_haversine('p.latitude', 'p.longitude', 's.latitude', 's.longitude')} AS distance_km,
+         s.latitude AS site_lat, s.longitude AS site_lon
+  FROM points p CROSS JOIN sites s)
+SELECT property_address, latitude, longitude, CAST(site_rank AS INTEGER) AS site_rank, facility_location,
+       facility_category, facility_type, distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY property_address, latitude, longitude
+                                   ORDER BY distance_km NULLS LAST, facility_location, facility_category,
+                                            facility_type, site_lat, site_lon) AS site_rank FROM ranked)
+WHERE site_rank <= 5"""
+
+ADDRESS_PROXIMITY_DIMENSION_SQL = _with(*_ALL) + _DIMENSION + "\nSELECT * FROM dimension"
+
+APPROX_NEARBY_COUNTS_SQL = _with(*_ALL) + f"""
+SELECT a.property_address,
+       {', '.join(f"CAST(COALESCE(n.{p}_count, 0) AS BIGINT) AS {p}_nearby" for _, p in _CATS)}
+FROM (SELECT DISTINCT property_address FROM sales) a LEFT JOIN count_view n USING (property_address)"""
+
+PRICE_BY_NEARBY_COUNT_SQL = _with(*_ALL) + "\nSELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS facility_category, {p}_nearby AS nearby, COUNT(*) AS sales, AVG(sales_price) AS avg_price, "
+    f"MIN(sales_price) AS min_price, MAX(sales_price) AS max_price FROM features GROUP BY {p}_nearby"
+    for c, p in _CATS) + ")"
+
+AREA_FACILITY_COVERAGE_SQL = _with(*_ALL) + _DIMENSION + f"""
+SELECT s.area_name, COUNT(*) AS sales,
+       {', '.join(f"COUNT(CASE WHEN d.{p}_nearby > 0 THEN 1 END) AS with_{p}" for _, p in _CATS)}
+FROM sales s JOIN dimension d USING (property_address) GROUP BY s.area_name"""
+
+SALES_WITHOUT_NEARBY_SQL = _with(*_ALL) + _DIMENSION + f"""
+SELECT d.property_address,
+       CASE WHEN {' AND '.join(f'd.{p}_proximity IS NULL' for _, p in _CATS)} THEN NULL
+            ELSE LEAST({', '.join(f'COALESCE(d.{p}_proximity, 1e308)' for _, p in _CATS)}) END AS closest_km,
+       (SELECT COUNT(*) FROM sales s WHERE s.property_address = d.property_address) AS sale_rows
+FROM dimension d WHERE {' AND '.join(f'd.{p}_nearby = 0' for _, p in _CATS)}"""
+
+FEATURES_BY_TAG_SQL = _with(*_ALL) + f"""
+SELECT s.property_address, s.price AS sales_price,
+       {', '.join(f"CAST(COALESCE(n.{p}_count, 0) AS INTEGER) AS {p}_nearby" for _, p in _CATS)},
+       {', '.join(f"c.{p}_proximity" for _, p in _CATS)},
+       s.extract_tag, s.area_name, s.latitude, s.longitude
+FROM sales s LEFT JOIN count_view n ON s.property_address = n.property_address
+             LEFT JOIN closest_view c ON s.property_address = c.property_address"""
+
+LANDING_AUDIT_SQL = """
+WITH cur AS (
+  SELECT landing_id AS current_id, dataset, extract_tag, file_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset, extract_tag, file_name
+                                 ORDER BY landed_at DESC, landing_id DESC) AS rn FROM landings) WHERE rn = 1),
+counts AS (
+  SELECT 'property-sales' AS dataset, landing_id, COUNT(*) AS n FROM sale_rows GROUP BY landing_id UNION ALL
+  SELECT 'postal-locations', landing_id, COUNT(*) FROM postal_rows GROUP BY landing_id UNION ALL
+  SELECT 'recreation-facilities', landing_id, COUNT(*) FROM facility_locations GROUP BY landing_id)
+SELECT l.landing_id, l.dataset, l.extract_tag, l.file_name, COALESCE(c.n, 0) AS data_rows,
+       cur.current_id = l.landing_id AS is_current,
+       CASE WHEN cur.current_id <> l.landing_id THEN cur.current_id END AS superseded_by,
+       EXISTS (SELECT 1 FROM landings m WHERE m.dataset = l.dataset AND m.extract_tag > l.extract_tag
+               AND m.landed_at < l.landed_at) AS is_late
+FROM landings l
+LEFT JOIN counts c ON c.landing_id = l.landing_id AND c.dataset = l.dataset
+LEFT JOIN cur ON cur.dataset = l.dataset AND cur.extract_tag = l.extract_tag AND cur.file_name = l.file_name"""
+
+SNAPSHOT_DIFF_SALES_SQL = _with(_CURRENT, _SALES) + """
+, tags AS (SELECT extract_tag, lag(extract_tag) OVER (ORDER BY extract_tag) AS previous_tag
+           FROM (SELECT DISTINCT extract_tag FROM landings WHERE dataset = 'property-sales')),
+rows AS (SELECT DISTINCT property_address, area_name, price, latitude, longitude, extract_tag FROM sales)
+SELECT t.extract_tag, t.previous_tag,
+  (SELECT COUNT(*) FROM (SELECT property_address, area_name, price, latitude, longitude FROM rows WHERE extract_tag = t.extract_tag
+                         EXCEPT SELECT property_address, area_name, price, latitude, longitude FROM rows WHERE extract_tag = t.previous_tag)) AS added,
+  (SELECT COUNT(*) FROM (SELECT property_address, area_name, price, latitude, longitude FROM rows WHERE extract_tag = t.previous_tag
+                         EXCEPT SELECT property_address, area_name, price, latitude, longitude FROM rows WHERE extract_tag = t.extract_tag)) AS removed,
+  (SELECT COUNT(*) FROM (SELECT property_address, area_name, price, latitude, longitude FROM rows WHERE extract_tag = t.extract_tag
+                         INTERSECT SELECT property_address, area_name, price, latitude, longitude FROM rows WHERE extract_tag = t.previous_tag)) AS kept
+FROM tags t WHERE t.previous_tag IS NOT NULL"""
+
+CATEGORY_SITE_INVENTORY_SQL = _with(_CURRENT, _POSTAL, _FACILITIES, _GEOCODED) + """
+SELECT f.facility_display_name AS facility_category, f.facility_type,
+       COUNT(DISTINCT f.facility_id) AS facilities, COUNT(DISTINCT f.location_id) AS locations,
+       COALESCE(MAX(g.geocoded_facilities), 0) AS geocoded_facilities, COALESCE(MAX(g.sites), 0) AS sites
+FROM facilities f
+LEFT JOIN (SELECT facility_display_name, facility_type, COUNT(DISTINCT facility_id) AS geocoded_facilities,
+                  COUNT(DISTINCT (location_name, latitude, longitude)) AS sites
+           FROM geocoded GROUP BY ALL) g
+  ON g.facility_display_name = f.facility_display_name AND g.facility_type = f.facility_type
+GROUP BY f.facility_display_name, f.facility_type"""
+
+COORDINATE_RANGE_CHECK_SQL = _with(_CURRENT, _SALES, _POSTAL) + """
+, box AS (SELECT MIN(latitude) lo_lat, MAX(latitude) hi_lat, MIN(longitude) lo_lon, MAX(longitude) hi_lon FROM postal)
+SELECT property_address, latitude, longitude, COUNT(*) AS sale_rows
+FROM sales, box
+WHERE NOT (latitude BETWEEN lo_lat AND hi_lat AND longitude BETWEEN lo_lon AND hi_lon)
+GROUP BY property_address, latitude, longitude"""
+
+SALES_STATE_AS_OF_SQL = SALES_SOURCE_SQL.replace(
+    "FROM landings) WHERE rn = 1)",
+    "FROM landings WHERE landed_at <= (SELECT MAX(landed_at) FROM landings "
+    "WHERE dataset = 'property-sales' AND extract_tag = '20260208T000000')) WHERE rn = 1)", 1)
+
+REPLAY_RAW_SNAPSHOT_SQL = _with(_CURRENT) + """
+SELECT r.landing_id, r.line_no, r.row_label, r.address, r.area_name, r.price, r.lat, r.lng
+FROM sale_rows r JOIN current_landings c ON r.landing_id = c.landing_id
+WHERE c.dataset = 'property-sales' AND c.extract_tag = '20260118T000000'"""
+
+BACKFILL_ALL_TAGS_SQL = _with(_CURRENT, _SALES, _POSTAL, _FACILITIES) + """
+, stored AS (
+  SELECT 'property-sales' AS dataset, extract_tag, COUNT(*) AS n FROM sales GROUP BY 2 UNION ALL
+  SELECT 'postal-locations', extract_tag, COUNT(*) FROM postal GROUP BY 2 UNION ALL
+  SELECT 'recreation-facilities', extract_tag, COUNT(*) FROM facilities GROUP BY 2)
+SELECT t.dataset, t.extract_tag, COALESCE(s.n, 0) AS stored_rows
+FROM (SELECT DISTINCT dataset, extract_tag FROM landings) t LEFT JOIN stored s USING (dataset, extract_tag)"""
+
+STREAM_FIRST_SEEN_SALES_SQL = _with(_CURRENT, _SALES) + """
+SELECT property_address, area_name, price, latitude, longitude, MIN(extract_tag) AS first_tag,
+       MAX(extract_tag) AS last_tag, COUNT(DISTINCT extract_tag) AS tags
+FROM sales GROUP BY ALL"""
+
+_FACILITY_FIELDS = ("facility_type", "facility_name", "facility_display_name", "location_id",
+                    "location_address", "location_name", "postal_code")
+
+FACILITY_CHANGES_BETWEEN_TAGS_SQL = _with(_CURRENT, _FACILITIES) + f"""
+, steps AS (SELECT * FROM (SELECT extract_tag, lag(extract_tag) OVER (ORDER BY extract_tag) AS previous_tag
+                           FROM (SELECT DISTINCT extract_tag FROM facilities)) WHERE previous_tag IS NOT NULL),
+n AS (SELECT f.*, s.extract_tag AS step FROM facilities f JOIN steps s ON f.extract_tag = s.extract_tag),
+o AS (SELECT f.*, s.extract_tag AS step FROM facilities f JOIN steps s ON f.extract_tag = s.previous_tag)
+SELECT COALESCE(n.step, o.step) AS extract_tag, COALESCE(n.facility_id, o.facility_id) AS facility_id,
+       CASE WHEN o.facility_id IS NULL THEN 'added' WHEN n.facility_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
+       o.facility_name AS old_name, n.facility_name AS new_name
+FROM n FULL JOIN o ON n.step = o.step AND n.facility_id = o.facility_id
+WHERE o.facility_id IS NULL OR n.facility_id IS NULL
+   OR {' OR '.join(f'n.{c} IS DISTINCT FROM o.{c}' for c in _FACILITY_FIELDS)}"""
+
 # Oracle statements keyed by the job each one checks.
 REFERENCE_SQL = {
     "load_property_sales": SALES_SOURCE_SQL,
@@ -327,4 +490,27 @@ REFERENCE_SQL = {
     "quarantine_sale_rows": QUARANTINE_SALE_ROWS_SQL,
     "site_demand_within_radius": SITE_DEMAND_WITHIN_RADIUS_SQL,
     "price_change_by_address": PRICE_CHANGE_BY_ADDRESS_SQL,
+    "nearest_k_facilities": NEAREST_K_FACILITIES_SQL,
+    "expanding_radius_closest": EXPANDING_RADIUS_CLOSEST_SQL,
+    "k_nearest_sites_per_point": K_NEAREST_SITES_PER_POINT_SQL,
+    "address_proximity_dimension": ADDRESS_PROXIMITY_DIMENSION_SQL,
+    "approx_nearby_counts": APPROX_NEARBY_COUNTS_SQL,
+    "price_by_nearby_count": PRICE_BY_NEARBY_COUNT_SQL,
+    "area_facility_coverage": AREA_FACILITY_COVERAGE_SQL,
+    "sales_without_nearby": SALES_WITHOUT_NEARBY_SQL,
+    "features_by_tag": FEATURES_BY_TAG_SQL,
+    "landing_audit": LANDING_AUDIT_SQL,
+    "snapshot_diff_sales": SNAPSHOT_DIFF_SALES_SQL,
+    "category_site_inventory": CATEGORY_SITE_INVENTORY_SQL,
+    "coordinate_range_check": COORDINATE_RANGE_CHECK_SQL,
+    "sales_state_as_of": SALES_STATE_AS_OF_SQL,
+    "replay_raw_snapshot": REPLAY_RAW_SNAPSHOT_SQL,
+    "backfill_all_tags": BACKFILL_ALL_TAGS_SQL,
+    "reload_same_tag": SALES_SOURCE_SQL,
+    "refresh_warehouse": SALES_FEATURES_SQL,
+    "restart_refresh_after_stop": SALES_FEATURES_SQL,
+    "stream_load_sales": SALES_SOURCE_SQL,
+    "stream_sales_features": SALES_FEATURES_SQL,
+    "stream_first_seen_sales": STREAM_FIRST_SEEN_SALES_SQL,
+    "facility_changes_between_tags": FACILITY_CHANGES_BETWEEN_TAGS_SQL,
 }

@@ -15,14 +15,21 @@ def duck_query(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _whole(v):
+    """Whole floats (nullable integers after conversion) compare as integers."""
+    if v != v:
+        return None
+    return int(v) if float(v).is_integer() and abs(v) < 2**53 else v
+
+
 def normalise(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
     """Rows in a fixed order with doubles rounded, for multiset comparison."""
     df = df.copy()
     for c in df.columns:
         if df[c].dtype.kind == "f":
-            df[c] = df[c].astype("float64").round(digits)
-        elif df[c].dtype.kind in "iu":
-            df[c] = df[c].astype("int64")
+            df[c] = df[c].astype("float64").round(digits).map(_whole)
+        elif df[c].dtype.kind in "iu" or str(df[c].dtype) in ("Int64", "Int32"):
+            df[c] = df[c].astype(object).where(df[c].notna(), None)
         else:
             df[c] = df[c].astype(object).where(df[c].notna(), None)
     return df.sort_values(list(df.columns), na_position="last").reset_index(drop=True)
