@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxima.session import materialise
-from proxima.operators.spatial import closest_per_category, radius_join
+from proxima.operators.spatial import GROWTH, closest_per_category, radius_join
 from proxima.settings import FACILITY_COLUMNS, FEATURE_CATEGORIES, NEARBY_KM, category_prefix
 
 TUPLE_COLUMNS = ("property_address", "facility_location", "facility_category", "facility_type", "facility_proximity")
@@ -153,18 +153,56 @@ def address_features(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_C
 
     Counts are distinct nearby tuples (0 when none); distances are the closest
     site of the category at any range (null when the category has no site).
+
+    One aggregate over the nearby tuples gives both the counts and, for every
+    address with a site of the category inside the radius, its exact closest
+    distance (anything outside is farther).  Only the remaining address and
+    category pairs send their points to the growing-radius search.
     """
+    cats = list(categories)
     sales = sales.select("property_address", "latitude", "longitude")
-    near = materialise(pairs_within(sales, geocoded, radius_km), "near-pairs")
-    counts = count_view(tuples_of_pairs(near), categories)
-    minima = point_minima(sales, geocoded, categories, near_pairs=near, start_km=radius_km)
+    geo = geocoded.where(F.col("facility_display_name").isin(*cats))
+    near = tuples_of_pairs(pairs_within(sales, geo, radius_km))
+    prefixes = [category_prefix(c) for c in cats]
+    per_address = materialise(
+        near.groupBy("property_address").agg(
+            *[F.count(F.when(F.col("facility_category") == c, F.lit(1))).alias(f"{p}_nearby") for c, p in zip(cats, prefixes)],
+            *[F.min(F.when(F.col("facility_category") == c, F.col("facility_proximity"))).alias(f"{p}_near_min")
+              for c, p in zip(cats, prefixes)],
+        ),
+        "near-features",
+    )
+    settled = per_address.select(
+        "property_address",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("category"), F.col(f"{p}_near_min").alias("min_km"))
+                            for c, p in zip(cats, prefixes)])).alias("_m"),
+    ).select("property_address", "_m.*").where(F.col("min_km").isNotNull())
+    present = geo.select(F.col("facility_display_name").alias("category")).distinct()
     addresses = sales.select("property_address").distinct()
-    closest = pivot_closest(address_minima(sales, minima), addresses, categories)
-    out = closest.join(counts, "property_address", "left")
+    open_pairs = addresses.withColumn("category", F.explode(F.array(*[F.lit(c) for c in cats]))).join(
+        present, "category", "left_semi").join(settled.select("property_address", "category"),
+                                              ["property_address", "category"], "left_anti")
+    pending_points = sale_points(sales).join(open_pairs, "property_address")
+    coords = pending_points.select(
+        F.col("sale_latitude").alias("point_lat"), F.col("sale_longitude").alias("point_lon"), "category"
+    ).distinct()
+    sites = site_points(geo).select(
+        F.col("facility_category").alias("category"),
+        F.col("site_latitude").alias("site_lat"),
+        F.col("site_longitude").alias("site_lon"),
+    )
+    far = closest_per_category(coords, sites, cats, start_km=radius_km * GROWTH, pending=coords)
+    far_per_address = pending_points.join(
+        far,
+        (pending_points.sale_latitude == far.point_lat) & (pending_points.sale_longitude == far.point_lon)
+        & (pending_points.category == far.category),
+    ).groupBy("property_address", pending_points.category).agg(F.min("min_km").alias("min_km"))
+    closest = pivot_closest(settled.unionByName(far_per_address), addresses, categories)
+    out = closest.join(per_address, "property_address", "left")
     return out.select(
         "property_address",
-        *[F.coalesce(F.col(f"{category_prefix(c)}_count"), F.lit(0)).cast("int").alias(f"{category_prefix(c)}_nearby") for c in categories],
-        *[F.col(f"{category_prefix(c)}_proximity") for c in categories],
+        *[F.coalesce(F.col(f"{p}_nearby"), F.lit(0)).cast("int").alias(f"{p}_nearby") for p in prefixes],
+        *[F.col(f"{p}_proximity") for p in prefixes],
     )
 
 

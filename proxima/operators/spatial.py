@@ -20,8 +20,10 @@ from proxima.functions.geo import Grid, haversine_km
 from proxima.session import materialise
 from proxima.settings import EARTH_RADIUS_KM
 
-# Radius growth factor between search levels.
+# Radius growth factor between levels of the closest-distance search, and of
+# the ranked search, whose candidates per level grow with the square of it.
 GROWTH = 4.0
+RANK_GROWTH = 2.0
 
 
 def radius_join(points: DataFrame, sites: DataFrame, radius_km: float,
@@ -57,7 +59,8 @@ def _materialise(df: DataFrame) -> DataFrame:
     return materialise(df, "search")
 
 
-def _search(pending: DataFrame, site_count: int, start_km: float, settle, first_found=None) -> DataFrame:
+def _search(pending: DataFrame, site_count: int, start_km: float, settle, first_found=None,
+            growth: float = GROWTH) -> DataFrame:
     """Run ``settle(pending, radius_km, is_last)`` over growing radii.
 
     ``settle`` returns the rows it settled and the settled keys; unsettled
@@ -84,14 +87,15 @@ def _search(pending: DataFrame, site_count: int, start_km: float, settle, first_
             break
         pending = _materialise(pending.join(keys(rows), pending.columns, "left_anti"))
         first = False
-        r *= GROWTH
+        r *= growth
     if not done:
         return None
     return reduce(DataFrame.unionByName, done)
 
 
 def closest_per_category(points: DataFrame, sites: DataFrame, categories: list[str],
-                         start_km: float = 1.0, first_found: DataFrame | None = None) -> DataFrame:
+                         start_km: float = 1.0, first_found: DataFrame | None = None,
+                         pending: DataFrame | None = None) -> DataFrame:
     """Minimum distance from every point to a site of each category, however far.
 
     ``points``: distinct ``point_lat``, ``point_lon``.  ``sites``: ``category``,
@@ -99,15 +103,18 @@ def closest_per_category(points: DataFrame, sites: DataFrame, categories: list[s
     ``min_km`` for each point and each listed category that has any site.
     ``first_found`` may hold the same columns already settled for radius
     ``start_km`` (minima strictly below it), which saves the first level.
+    ``pending`` may name the (point, category) pairs to search instead of
+    every point with every category.
     """
     sites = _materialise(
         sites.where(F.col("category").isin(*categories)).select("category", "site_lat", "site_lon").distinct()
     )
     site_count = sites.count()
     keys = ["point_lat", "point_lon", "category"]
-    pending = points.select("point_lat", "point_lon").withColumn(
-        "category", F.explode(F.array(*[F.lit(c) for c in categories]))
-    ).join(sites.select("category").distinct(), "category", "left_semi").select(*keys)
+    if pending is None:
+        pending = points.select("point_lat", "point_lon").withColumn(
+            "category", F.explode(F.array(*[F.lit(c) for c in categories])))
+    pending = pending.join(sites.select("category").distinct(), "category", "left_semi").select(*keys)
 
     def settle(todo: DataFrame, radius: float, is_last: bool):
         pairs = radius_join(todo, sites, radius, "point_lat", "point_lon", "site_lat", "site_lon", on=("category",))
@@ -145,15 +152,18 @@ def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], ke
     def settle(todo: DataFrame, radius: float, is_last: bool):
         pts = points.join(todo, group, "left_semi")
         pairs = radius_join(pts, sites, radius, "point_lat", "point_lon", "site_lat", "site_lon", on=on)
-        cands = pairs.select(*keep, "distance_km").distinct()
-        ranked = cands.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*ordering)))
-        ranked = ranked.where(F.col("rank") <= k)
+        # Identical candidates (the same tuple reached from two points of a
+        # group) share a dense rank, so ranking needs no separate distinct
+        # pass; the rank filter is applied before and after the shuffle.
+        ranked = pairs.select(*keep, "distance_km").withColumn(
+            "rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(*ordering))
+        ).where(F.col("rank") <= k).distinct()
         if not is_last:
-            ranked = (ranked.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+            ranked = (ranked.withColumn("_found", F.max("rank").over(Window.partitionBy(*group)))
                       .where(F.col("_found") >= k).drop("_found"))
         return ranked, lambda rows: rows.select(*group).distinct()
 
-    found = _search(points.select(*group).distinct(), site_count, start_km, settle)
+    found = _search(points.select(*group).distinct(), site_count, start_km, settle, growth=RANK_GROWTH)
     if found is None:
         return points.select(*[c for c in keep if c in points.columns]).limit(0)
     return found

@@ -27,7 +27,7 @@ def normalise(df: pd.DataFrame, digits: int = 6) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
         if df[c].dtype.kind == "f":
-            df[c] = df[c].astype("float64").round(digits).map(_whole)
+            df[c] = pd.Series([_whole(v) for v in df[c].astype("float64").round(digits)], index=df.index, dtype=object)
         elif df[c].dtype.kind in "iu" or str(df[c].dtype) in ("Int64", "Int32"):
             df[c] = df[c].astype(object).where(df[c].notna(), None)
         else:
