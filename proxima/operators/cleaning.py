@@ -117,9 +117,8 @@ def clean_sales(rows: DataFrame, area_text: str = SALES_AREA_TEXT) -> DataFrame:
 
 def quarantined_sales(rows: DataFrame) -> DataFrame:
     """Complete raw sales rows that cannot be typed, with the reason and raw text."""
-    return sales_checked(rows).where(F.col("reason").isNotNull()).select(
-        "landing_id", "line_no", "reason", "raw_value"
-    )
+    keep = ["landing_id", "line_no", "reason", "raw_value"] + (["extract_tag"] if "extract_tag" in rows.columns else [])
+    return sales_checked(rows).where(F.col("reason").isNotNull()).select(*keep)
 
 
 def _postal_rules() -> dict[str, F.Column]:
@@ -164,9 +163,8 @@ def clean_postal(rows: DataFrame, province: str = POSTAL_PROVINCE) -> DataFrame:
 
 def quarantined_postal(rows: DataFrame) -> DataFrame:
     """Complete raw postal rows whose time zone or coordinates cannot be typed."""
-    return postal_checked(rows).where(F.col("reason").isNotNull()).select(
-        "landing_id", "line_no", "reason", "raw_value"
-    )
+    keep = ["landing_id", "line_no", "reason", "raw_value"] + (["extract_tag"] if "extract_tag" in rows.columns else [])
+    return postal_checked(rows).where(F.col("reason").isNotNull()).select(*keep)
 
 
 def flatten_facilities(locations: DataFrame) -> DataFrame:

@@ -277,6 +277,6 @@ def quarantine_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantined sales rows per tag and reason."""
     raw = RawTables.read(spark, sf_dir)
     rows = raw.current_sale_rows()
-    q = quarantined_sales(rows).join(rows.select("landing_id", "line_no", "extract_tag"), ["landing_id", "line_no"])
+    q = quarantined_sales(rows)
     return q.groupBy("extract_tag", "reason").agg(F.count(F.lit(1)).alias("rows"))
 

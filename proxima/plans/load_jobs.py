@@ -56,7 +56,7 @@ def store_sales(lake: Lake, raw: RawTables, as_of=None, tags: list[str] | None =
     lake.declare(SALES_TABLE, SALES_SCHEMA)
     lake.declare(SALES_QUARANTINE, QUARANTINE_SCHEMA)
     lake.replace_batches(SALES_TABLE, clean_sales(rows), tags)
-    quarantine = quarantined_sales(rows).join(rows.select("landing_id", "line_no", "extract_tag"), ["landing_id", "line_no"])
+    quarantine = quarantined_sales(rows)
     lake.replace_batches(SALES_QUARANTINE, quarantine, tags)
     return lake.read(SALES_TABLE)
 
@@ -69,7 +69,7 @@ def store_postal(lake: Lake, raw: RawTables, as_of=None) -> DataFrame:
     lake.declare(POSTAL_TABLE, POSTAL_SCHEMA)
     lake.declare(POSTAL_QUARANTINE, QUARANTINE_SCHEMA)
     lake.replace_batches(POSTAL_TABLE, clean_postal(rows), tags)
-    quarantine = quarantined_postal(rows).join(rows.select("landing_id", "line_no", "extract_tag"), ["landing_id", "line_no"])
+    quarantine = quarantined_postal(rows)
     lake.replace_batches(POSTAL_QUARANTINE, quarantine, tags)
     return lake.read(POSTAL_TABLE)
 
@@ -166,3 +166,29 @@ def backfill_all_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tags.join(counts, ["dataset", "extract_tag"], "left").select(
         "dataset", "extract_tag", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")
     )
+
+
+def align_raw_sales(rows: DataFrame) -> DataFrame:
+    """Raw sales rows of a refreshed file whose columns changed, in the layout
+    the load rules read.
+
+    Columns are matched by name: a missing column becomes null text, an extra
+    one is ignored, and a retyped one is turned back into text so the same
+    typing rules apply to every batch.  Stored batches keep their schema.
+    """
+    present = set(rows.columns)
+    return rows.select(
+        *[F.col(c) for c in ("landing_id", "line_no", "extract_tag") if c in present],
+        *[(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
+          for c in ("row_label", "address", "area_name", "price", "lat", "lng")],
+    )
+
+
+def reload_evolved_sales(lake: Lake, rows: DataFrame, tag: str) -> DataFrame:
+    """Replace one sales tag's batch from rows of a file with a changed layout."""
+    aligned = align_raw_sales(rows).where(F.col("extract_tag") == tag)
+    lake.declare(SALES_TABLE, SALES_SCHEMA)
+    lake.declare(SALES_QUARANTINE, QUARANTINE_SCHEMA)
+    lake.replace_batches(SALES_TABLE, clean_sales(aligned), [tag])
+    lake.replace_batches(SALES_QUARANTINE, quarantined_sales(aligned), [tag])
+    return lake.read(SALES_TABLE)
