@@ -15,18 +15,24 @@ _STORED: dict[tuple, dict[str, str]] = {}
 
 
 def raw_fingerprint(spark: SparkSession, folder: str) -> tuple:
-    """Paths, sizes and modification times of a folder's raw Parquet files.
+    """A digest of the paths, sizes and modification times of a folder's raw
+    Parquet files.
 
     Read from file metadata only (the binary-file source skips the contents
-    when they are not selected), so it costs one small listing job.
+    when they are not selected) and folded on the executors, so only three
+    numbers reach the driver however many files there are.
     """
-    files = (
+    digest = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         .where(F.col("path").contains(".parquet"))
-        .select("path", "length", "modificationTime")
-        .collect()
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"),
+            F.max("modificationTime").alias("latest"),
+        )
+        .first()
     )
-    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
+    return (digest.files, str(digest.digest), str(digest.latest))
 
 
 class Inputs:
