@@ -10,8 +10,6 @@ with the product of the two tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -225,6 +223,3 @@ def sales_features(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CAT
         *[F.col(f"{p}_proximity") for p in prefixes],
     )
 
-
-def union_all(frames):
-    return reduce(DataFrame.unionByName, frames)

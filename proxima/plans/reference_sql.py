@@ -466,6 +466,19 @@ FROM n FULL JOIN o ON n.step = o.step AND n.facility_id = o.facility_id
 WHERE o.facility_id IS NULL OR n.facility_id IS NULL
    OR {' OR '.join(f'n.{c} IS DISTINCT FROM o.{c}' for c in _FACILITY_FIELDS)}"""
 
+STREAM_LANDING_COUNTS_SQL = _with(_CURRENT) + """
+, counts AS (
+  SELECT 'property-sales' AS dataset, landing_id, COUNT(*) AS n FROM sale_rows GROUP BY landing_id UNION ALL
+  SELECT 'postal-locations', landing_id, COUNT(*) FROM postal_rows GROUP BY landing_id UNION ALL
+  SELECT 'recreation-facilities', landing_id, COUNT(*) FROM facility_locations GROUP BY landing_id),
+per AS (
+  SELECT l.dataset, l.extract_tag, l.landed_at, COALESCE(c.n, 0) AS n,
+         l.landing_id IN (SELECT landing_id FROM current_landings) AS is_current
+  FROM landings l LEFT JOIN counts c ON c.landing_id = l.landing_id AND c.dataset = l.dataset)
+SELECT dataset, extract_tag, COUNT(*) AS landings, CAST(SUM(n) AS BIGINT) AS received_rows,
+       CAST(SUM(CASE WHEN is_current THEN n ELSE 0 END) AS BIGINT) AS current_rows, MAX(landed_at) AS last_landed_at
+FROM per GROUP BY dataset, extract_tag"""
+
 # Oracle statements keyed by the job each one checks.
 REFERENCE_SQL = {
     "load_property_sales": SALES_SOURCE_SQL,
@@ -512,5 +525,6 @@ REFERENCE_SQL = {
     "stream_load_sales": SALES_SOURCE_SQL,
     "stream_sales_features": SALES_FEATURES_SQL,
     "stream_first_seen_sales": STREAM_FIRST_SEEN_SALES_SQL,
+    "stream_landing_counts": STREAM_LANDING_COUNTS_SQL,
     "facility_changes_between_tags": FACILITY_CHANGES_BETWEEN_TAGS_SQL,
 }
