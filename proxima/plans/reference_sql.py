@@ -479,6 +479,18 @@ SELECT dataset, extract_tag, COUNT(*) AS landings, CAST(SUM(n) AS BIGINT) AS rec
        CAST(SUM(CASE WHEN is_current THEN n ELSE 0 END) AS BIGINT) AS current_rows, MAX(landed_at) AS last_landed_at
 FROM per GROUP BY dataset, extract_tag"""
 
+LAND_SALES_ARCHIVES_SQL = """
+SELECT r.landing_id, r.line_no, NULLIF(r.row_label, '') AS row_label, NULLIF(r.address, '') AS address,
+       NULLIF(r.area_name, '') AS area_name, NULLIF(r.price, '') AS price, NULLIF(r.lat, '') AS lat,
+       NULLIF(r.lng, '') AS lng, l.extract_tag
+FROM sale_rows r JOIN landings l ON r.landing_id = l.landing_id AND l.dataset = 'property-sales'"""
+
+LAND_POSTAL_ARCHIVES_SQL = """
+SELECT r.landing_id, r.line_no, NULLIF(r.postal_code, '') AS postal_code, NULLIF(r.city, '') AS city,
+       NULLIF(r.province_abbr, '') AS province_abbr, NULLIF(r.time_zone, '') AS time_zone,
+       NULLIF(r.latitude, '') AS latitude, NULLIF(r.longitude, '') AS longitude, l.extract_tag
+FROM postal_rows r JOIN landings l ON r.landing_id = l.landing_id AND l.dataset = 'postal-locations'"""
+
 # Oracle statements keyed by the job each one checks.
 REFERENCE_SQL = {
     "load_property_sales": SALES_SOURCE_SQL,
@@ -526,5 +538,7 @@ REFERENCE_SQL = {
     "stream_sales_features": SALES_FEATURES_SQL,
     "stream_first_seen_sales": STREAM_FIRST_SEEN_SALES_SQL,
     "stream_landing_counts": STREAM_LANDING_COUNTS_SQL,
+    "land_sales_archives": LAND_SALES_ARCHIVES_SQL,
+    "land_postal_archives": LAND_POSTAL_ARCHIVES_SQL,
     "facility_changes_between_tags": FACILITY_CHANGES_BETWEEN_TAGS_SQL,
 }

@@ -75,7 +75,9 @@ def zip_member_rows(files: DataFrame, names: list[str]) -> DataFrame:
 
     ``files`` holds ``landing_id``, ``member_name`` and ``content`` (the
     archive bytes, from the binary-file source).  Other members are ignored;
-    an archive without its member fails the job.
+    an archive without its member fails the job.  A landing with no member
+    name reads the archive's only CSV member, and fails if there is not
+    exactly one.
     """
     ship_library(files.sparkSession)
     schema = _text_schema([("landing_id", T.LongType())], names)
@@ -84,6 +86,11 @@ def zip_member_rows(files: DataFrame, names: list[str]) -> DataFrame:
         for batch in batches:
             for landing_id, member, content in zip(batch["landing_id"], batch["member_name"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    if member is None:
+                        csvs = [n for n in archive.namelist() if n.lower().endswith(".csv")]
+                        if len(csvs) != 1:
+                            raise KeyError(f"archive of landing {landing_id} names no member and holds {len(csvs)} CSV files")
+                        member = csvs[0]
                     if member not in archive.namelist():
                         raise KeyError(f"archive of landing {landing_id} has no member {member!r}")
                     with archive.open(member) as raw:
