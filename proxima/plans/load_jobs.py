@@ -147,9 +147,12 @@ def replay_raw_snapshot(spark: SparkSession, sf_dir: str, dataset: str = SALES_D
 def backfill_all_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay every landing in landing order; report what each tag then holds.
 
-    Applying landings one by one replaces each file's contribution; the end
-    state equals loading the current landings only, which is what the three
-    load jobs write here in one pass per dataset.
+    Each landing replaces its (tag, file name) contribution, so after all of
+    them every file is represented by its latest landing (by landing time,
+    then id) -- exactly the current landings -- and a tag landed late changes
+    only its own batch.  The three load jobs apply that end state in one pass
+    per dataset instead of one write per landing; an empty current landing
+    leaves its batch empty.
     """
     raw = RawTables.read(spark, sf_dir)
     lake = Lake.fresh(spark)

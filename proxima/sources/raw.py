@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxima.session import materialise
 
 RAW_TABLES = ("landings", "sale_rows", "postal_rows", "facility_locations")
 
@@ -30,14 +29,13 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Re-store ``df`` in one file per core when its scan is narrower than that.
+    """Round-robin ``df`` over the default parallelism when its scan is narrower.
 
     A file written as one Parquet row group is read by one task however large
-    it is, and filters pushed into that scan would run the text parsing of a
-    whole feed on one core; a plain repartition does not help because filters
-    move below it.  Such an input is written round-robin into the shared folder
-    and read back in parallel.  Large inputs already arrive in many splits and
-    are left as they are.
+    it is.  Filters still run in that scan task (Spark pushes them below the
+    repartition), which is why the cleaning filters are kept to small
+    expressions; the typing, de-duplication and joins after them run on every
+    core.  Large inputs already arrive in many splits and are left as they are.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
