@@ -21,10 +21,6 @@ from proxima.settings import FACILITY_COLUMNS, NULL_TOKENS, POSTAL_PROVINCE, SAL
 SALES_FIELDS = ("address", "area_name", "price", "lat", "lng")
 POSTAL_FIELDS = ("postal_code", "city", "province_abbr", "time_zone", "latitude", "longitude")
 
-SALES_COLUMNS = ("property_address", "area_name", "price", "latitude", "longitude", "extract_tag")
-POSTAL_COLUMNS = ("postal_code", "city", "province_abbr", "time_zone", "latitude", "longitude", "extract_tag")
-
-
 def _all_present(fields) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in fields])
 

@@ -17,9 +17,6 @@ from proxima.session import materialise
 from proxima.operators.spatial import GROWTH, closest_per_category, radius_join
 from proxima.settings import FACILITY_COLUMNS, FEATURE_CATEGORIES, NEARBY_KM, category_prefix
 
-TUPLE_COLUMNS = ("property_address", "facility_location", "facility_category", "facility_type", "facility_proximity")
-
-
 def geocode(facilities: DataFrame, postal: DataFrame) -> DataFrame:
     """Facilities with the coordinates of every postal row of exactly their code.
 

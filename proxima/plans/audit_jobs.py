@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxima.operators.cleaning import SALES_FIELDS, dedupe_sales, quarantined_sales, sales_checked, sales_valid
 from proxima.plans.context import Inputs
 from proxima.plans.sources import RawTables
+from proxima.plans.tables import Lake
 from proxima.settings import FACILITY_COLUMNS, NULL_TOKENS, SALES_AREA_TEXT, SALES_DATASET
 from proxima.sources.raw import ROWS_OF_DATASET, current_landings
 
@@ -17,8 +20,23 @@ SALE_TUPLE = ["property_address", "area_name", "price", "latitude", "longitude"]
 def batch_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per sales tag: raw rows and how many each cleaning rule removed.
 
-    raw_rows = incomplete + invalid + duplicate + outside + stored.
+    raw_rows = incomplete + invalid + duplicate + outside + stored.  The report
+    is stored, and tags whose stored batch is empty are written to a flag
+    table and raised as a warning before anyone uses the batch.
     """
+    lake = Lake.fresh(spark)
+    lake.replace_all("batch_quality", quality_counts(spark, sf_dir))
+    report = lake.read("batch_quality")
+    flagged = empty_batches(report)
+    if not flagged.isEmpty():
+        lake.replace_all("batch_quality_flags", flagged)
+        warnings.warn("sales tags with an empty stored batch: "
+                      + ", ".join(r.extract_tag for r in lake.read("batch_quality_flags").collect()))
+    return report
+
+
+def quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The per-tag counts of ``batch_quality_report``."""
     raw = RawTables.read(spark, sf_dir)
     rows = raw.current_sale_rows()
     checked = sales_checked(rows)

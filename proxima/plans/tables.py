@@ -55,13 +55,6 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("extract_tag", T.StringType()),
 ])
 
-SOURCE_SCHEMAS = {
-    "src_property_sales": SALES_SCHEMA,
-    "src_postal_locations": POSTAL_SCHEMA,
-    "src_recreation_facilities": FACILITIES_SCHEMA,
-}
-
-
 def _check_tag(tag: str) -> str:
     if not TAG_PATTERN.match(tag):
         raise ValueError(f"not a run tag: {tag!r}")
