@@ -51,6 +51,11 @@ class Inputs:
         key = (spark.sparkContext.applicationId, folder, raw_fingerprint(spark, folder))
         self._stored = _STORED.setdefault(key, {})
 
+    def adopt(self, name: str, path: str) -> None:
+        """Record an already stored copy of a derived table (for example the
+        source table a load job just wrote) so later jobs read it."""
+        self._stored.setdefault(name, path)
+
     def _table(self, name: str, build) -> DataFrame:
         path = self._stored.get(name)
         if path is None:

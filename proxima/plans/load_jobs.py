@@ -17,6 +17,7 @@ from proxima.operators.cleaning import (
     quarantined_postal,
     quarantined_sales,
 )
+from proxima.plans.context import Inputs
 from proxima.plans.sources import RawTables
 from proxima.plans.tables import FACILITIES_SCHEMA, POSTAL_SCHEMA, QUARANTINE_SCHEMA, SALES_SCHEMA, Lake
 from proxima.settings import FACILITIES_DATASET, POSTAL_DATASET, SALES_DATASET
@@ -84,19 +85,28 @@ def store_facilities(lake: Lake, raw: RawTables, as_of=None) -> DataFrame:
     return lake.read(FACILITIES_TABLE)
 
 
+def _load(spark: SparkSession, sf_dir: str, store, table: str, name: str) -> DataFrame:
+    """Run one load into a fresh lake; later jobs on the same raw files read
+    the stored table instead of cleaning again."""
+    lake = Lake.fresh(spark)
+    stored = store(lake, RawTables.read(spark, sf_dir))
+    Inputs(spark, sf_dir).adopt(name, lake.path(table))
+    return stored
+
+
 def load_property_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every tag of current sales landings into the sales source table."""
-    return store_sales(Lake.fresh(spark), RawTables.read(spark, sf_dir))
+    return _load(spark, sf_dir, store_sales, SALES_TABLE, "sales")
 
 
 def load_postal_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every tag of current postal-code landings; only Ontario rows stay."""
-    return store_postal(Lake.fresh(spark), RawTables.read(spark, sf_dir))
+    return _load(spark, sf_dir, store_postal, POSTAL_TABLE, "postal")
 
 
 def load_recreation_facilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every tag of current facility documents, one row per kept facility."""
-    return store_facilities(Lake.fresh(spark), RawTables.read(spark, sf_dir))
+    return _load(spark, sf_dir, store_facilities, FACILITIES_TABLE, "facilities")
 
 
 def quarantine_sale_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
