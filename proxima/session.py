@@ -40,9 +40,40 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     plan computes it twice) and the written copy survives lost executors.
     """
     spark = df.sparkSession
+    return spark.read.parquet(write_scratch(df, name))
+
+
+def write_scratch(df: DataFrame, name: str = "stage") -> str:
+    """Write ``df`` to a new folder under the shared folder and return its path.
+
+    The folder is removed when the application ends, or earlier by ``discard``.
+    """
+    spark = df.sparkSession
     path = scratch_path(spark, name)
+    _SCRATCH.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``write_scratch`` made in this process."""
+    if path not in _SCRATCH:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+    _SCRATCH.discard(path)
+
+
+_SCRATCH: set[str] = set()
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()), target
 
 
 _SHIPPED: set[tuple[str, str]] = set()
