@@ -20,6 +20,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, *range(9, 14)]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[97:123] = _LETTER[128:] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -90,11 +92,14 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def hash_words(column: pa.Array) -> Words:
-    """Splits every text of a string column into words and hashes them."""
+def hash_words(column: pa.Array, letters_only: bool = False) -> Words:
+    """Splits every text of a string column into words and hashes them.
+
+    With ``letters_only``, ASCII characters other than letters separate words too.
+    """
     raw, offsets = text_buffers(column)
     data = _LOWER[raw]
-    inside = ~_BLANK[data]
+    inside = (_LETTER if letters_only else ~_BLANK)[data]
     begins, ends = inside.copy(), np.zeros(len(data) + 1, dtype=bool)
     begins[1:] &= ~inside[:-1]
     ends[1:] = inside
