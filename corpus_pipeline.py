@@ -18,12 +18,13 @@ from proxima.llm.quality import score_quality, train_quality
 from proxima.llm.repeated_passages import remove_repeated_passages
 from proxima.llm.source_mixing import source_rates
 from proxima.llm.subwords import encode_documents, token_digests
-from proxima.session import materialise, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import materialise
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are more likely poor than sound, and those without a word."""
-    ship_library(spark)
+    prepare_workers(spark)
     return score_quality(docs, train_quality(docs)).where("quality_score >= 0.5").select(*docs.columns)
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxima.llm.vectors import commonest_length, is_finite, matrix
-from proxima.session import materialise, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import materialise
 
 PIVOTS = 64
 PIVOT_SAMPLE = 2048
@@ -115,7 +116,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
     than ``k`` rows where there are fewer candidates.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     usable = vectors.where(is_finite("vector"))
     width = commonest_length(usable, "vector")
     columns = ["vec_id", F.col("vector").cast("array<double>").alias("vector")]

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxima.llm.words import hash_words, slices
-from proxima.session import materialise, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import materialise
 
 SYMBOLS = 1 << 17
 STATES = 8
@@ -335,7 +336,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents whose CRC-32 of the id leaves remainder 2 by seven are held out.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     model = train_language_model(documents.where(~held_out))

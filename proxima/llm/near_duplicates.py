@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from proxima.llm.components import connected_components
 from proxima.llm.words import hash_words, mix, shingles, slices
-from proxima.session import materialise, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import discard, materialise, write_scratch
 
 BANDS = 20
 ROWS_PER_BAND = 4
@@ -197,7 +198,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     ``kept`` (whether it is that smallest one).
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = documents.select("doc_id", "text")
     sketches = materialise(
         texts.mapInArrow(
@@ -212,12 +213,13 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     members = classes.select("set_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     buckets = materialise(members.join(shared, ["band", "key"]).select("band", "key", "set_id", "pivot", "n_shingles"), "buckets")
-    sets = materialise(
+    sets_path = write_scratch(
         texts.join(buckets.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
         .mapInArrow(partial(_full_sets, words=words), "set_id long, elements array<long>"),
         "elements",
     )
+    sets = spark.read.parquet(sets_path)
     tried = buckets.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
     links = materialise(_confirmed(tried, sets, percent), "confirmed")
     groups = connected_components(links)
@@ -230,6 +232,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     open_sets = materialise(sets.join(open_ids, "set_id"), "open")
     untried = _prefix_candidates(open_sets, percent).join(tried, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_confirmed(untried, sets, percent)))
+    discard(spark, sets_path)
 
     ids = (
         classes.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxima.llm.words import hash_words, mix, range_hashes, slices, text_buffers
-from proxima.session import ship_library
+from proxima.llm.workers import prepare_workers
 
 SHAPE_BITS = 8
 SAMPLE_ROWS = 8192
@@ -212,7 +212,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document and whether it is worth keeping."""
-    ship_library(spark)
+    prepare_workers(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     scored = score_quality(documents, train_quality(documents))
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from proxima.llm.suffix_sort import suffix_order
 from proxima.llm.words import mix, range_hashes, slices, text_buffers
-from proxima.session import materialise, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import discard, materialise, write_scratch
 
 SEED_BYTES = 40
-SHARD_BYTES = 6_000_000
-SLICE_BYTES = 1 << 20
+SHARD_BYTES = 3_000_000
+SLICE_BYTES = 1 << 19
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _STRETCH = ["seed", "content"]
@@ -198,18 +199,20 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     (maximal removed runs) and ``kept`` (the remaining bytes).
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     long_texts = texts.where(F.octet_length("text") >= length)
-    found = materialise(
+    found_path = write_scratch(
         long_texts.mapInArrow(
             partial(_find_stretches, length=length),
             "doc_id long, text_hash long, seed long, content long, at int, windows int, times long",
         ),
         "stretches",
     )
+    found = spark.read.parquet(found_path)
     seeds = found.groupBy("seed").agg(F.sum("times").alias("n")).where("n > 1").select("seed")
     shared = materialise(found.join(seeds, "seed", "left_semi"), "shared-stretches")
+    discard(spark, found_path)
     distinct = materialise(
         shared.groupBy(*_STRETCH).agg(
             F.min(F.struct(*_DOCUMENT, "at", "windows")).alias("where"), F.count("*").alias("copies")

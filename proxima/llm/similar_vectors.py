@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from proxima.llm.components import connected_components
 from proxima.llm.vectors import commonest_length, is_finite, matrix
-from proxima.session import materialise, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import materialise
 
 BUCKET_ROWS = 32
 BLOCK_ROWS = 2048
@@ -139,7 +140,7 @@ def similar_vector_groups(
     ``kept`` (whether it is that smallest one).
     """
     spark = embeddings.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = embeddings.select("vec_id", F.col(vector).alias("vector"))
     usable = rows.where(is_finite("vector")).where(F.exists("vector", lambda x: x != 0))
     width = commonest_length(usable, "vector")

@@ -7,8 +7,8 @@ distinct words are the leaves of their trie in depth-first order, and the walk
 keeps the states of the current path; a prefix that words share is worked out
 once.
 
-Texts are handled in tasks of their own and nothing is shuffled.  Encodings of
-words are remembered between batches, up to ``REMEMBERED_WORDS``.
+Texts are handled in tasks of their own and nothing is shuffled.  A task
+remembers the encodings of up to ``REMEMBERED_WORDS`` words between its batches.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxima.llm.words import slices
-from proxima.session import ship_library
+from proxima.llm.workers import prepare_workers
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 FOREVER = 1 << 60
 
 
@@ -147,7 +147,7 @@ class WordPairEncoder:
                 packed = packs[last[at]] + packed
                 at -= sizes[at]
             out[word] = packed
-        if len(self.pairs) > 4 * REMEMBERED_WORDS:
+        if len(self.pairs) > REMEMBERED_WORDS:
             self.pairs.clear()
         return out
 
@@ -188,15 +188,8 @@ class WordPairEncoder:
         return [" ".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())) for ids in packed]
 
 
-_encoders: dict[int, WordPairEncoder] = {}
-
-
 def _encode_batches(batches: Iterator[pa.RecordBatch], definition) -> Iterator[pa.RecordBatch]:
-    key = hash(definition.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordPairEncoder(definition.value)
-    encoder = _encoders[key]
+    encoder = WordPairEncoder(definition.value)
     for batch in batches:
         for part in slices(batch):
             ids = encoder.encode(part.column("text").to_pylist())
@@ -221,7 +214,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     ``ids`` (little-endian unsigned 32-bit integers) and ``decoded``.  Null and
     empty texts have no tokens and decode to an empty text.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
     return documents.select("doc_id", "text").mapInArrow(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxima.llm.words import hash_words, mix, slices
-from proxima.session import ship_library
+from proxima.llm.workers import prepare_workers
 
 SLOT_BITS = 20
 SHARD_ROWS = 8192
@@ -135,7 +135,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     Documents whose CRC-32 of the id is divisible by five are held out.  An id
     labelled twice counts as toxic if one of its labels says so.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proxima.session import materialise, scratch_path, ship_library
+from proxima.llm.workers import prepare_workers
+from proxima.session import materialise, scratch_path
 
 RECORDS_PER_FILE = 2048
 SHARED_FROM_BYTES = 100
@@ -172,7 +173,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     reason in ``problem``; ``file``, ``offset`` and ``n_bytes`` say where the
     quarantined bytes are.  An empty archive gives no rows.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0")
     return files.select("path", "content").mapInArrow(_salvage, _SCHEMA)
 
