@@ -199,24 +199,3 @@ def address_features(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_C
         *[F.coalesce(F.col(f"{p}_nearby"), F.lit(0)).cast("int").alias(f"{p}_nearby") for p in prefixes],
         *[F.col(f"{p}_proximity") for p in prefixes],
     )
-
-
-def sales_features(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEGORIES,
-                   radius_km: float = NEARBY_KM) -> DataFrame:
-    """The per-sale feature table: one row per stored sale row, features by address.
-
-    The final join is on the address, which can be very skewed (one tower with
-    a tenth of all rows); the feature side has one row per address, so adaptive
-    execution either broadcasts it or splits the hot partition.
-    """
-    feats = address_features(sales, geocoded, categories, radius_km)
-    base = sales.select("property_address", F.col("price").alias("sales_price"))
-    out = base.join(feats, "property_address", "left")
-    prefixes = [category_prefix(c) for c in categories]
-    return out.select(
-        "property_address",
-        "sales_price",
-        *[F.coalesce(F.col(f"{p}_nearby"), F.lit(0)).alias(f"{p}_nearby") for p in prefixes],
-        *[F.col(f"{p}_proximity") for p in prefixes],
-    )
-

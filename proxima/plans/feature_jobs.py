@@ -28,6 +28,7 @@ from proxima.operators.reports import (
 from proxima.operators.spatial import ranked_by_distance
 from proxima.plans.context import Inputs
 from proxima.plans.tables import Lake
+from proxima.session import materialise
 from proxima.settings import FEATURE_CATEGORIES, NEARBY_KM, SALES_DATASET, category_prefix
 
 FEATURE_TABLE = "dwh_sales_facilities"
@@ -84,10 +85,16 @@ def sales_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_by_price(spark: SparkSession, sf_dir: str, offset: int = 500, limit: int = 5) -> DataFrame:
-    """One page of the feature table by descending price."""
+    """One page of the feature table by descending price.
+
+    Features depend on the address alone, so price and address decide the page
+    and only its own addresses need features.
+    """
     inp = Inputs(spark, sf_dir)
-    table = features_of_sales(inp.sales.select("property_address", "price"), address_features(inp.sales, inp.geocoded))
-    return page_rows(table, offset, limit)
+    order = [F.col("price").desc_nulls_first(), F.col("property_address").asc_nulls_last()]
+    page = materialise(inp.sales.select("property_address", "price").orderBy(*order).offset(offset).limit(limit), "page")
+    shown = inp.sales.join(page.select("property_address").distinct(), "property_address", "left_semi")
+    return page_rows(features_of_sales(page, address_features(shown, inp.geocoded)), 0, limit)
 
 
 def nearest_k_facilities(spark: SparkSession, sf_dir: str, address: str | None = None,
@@ -116,7 +123,8 @@ def multi_radius_counts(spark: SparkSession, sf_dir: str, radii=(1, 2, 5)) -> Da
     conditional counts.
     """
     inp = Inputs(spark, sf_dir)
-    tuples = tuples_of_pairs(pairs_within(inp.sales, inp.geocoded, float(max(radii))))
+    sites = inp.geocoded.where(F.col("facility_display_name").isin(*FEATURE_CATEGORIES))
+    tuples = tuples_of_pairs(pairs_within(inp.sales, sites, float(max(radii))))
     counts = tuples.groupBy("property_address").agg(
         *[
             F.count(F.when((F.col("facility_category") == c) & (F.col("facility_proximity") < r), F.lit(1))).alias(
@@ -265,7 +273,8 @@ def approx_closest_distance(spark: SparkSession, sf_dir: str, snap_degrees: floa
 def approx_nearby_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearby counts per address and category (exact from the radius join)."""
     inp = Inputs(spark, sf_dir)
-    counts = count_view(tuples_of_pairs(pairs_within(inp.sales, inp.geocoded, NEARBY_KM)))
+    sites = inp.geocoded.where(F.col("facility_display_name").isin(*FEATURE_CATEGORIES))
+    counts = count_view(tuples_of_pairs(pairs_within(inp.sales, sites, NEARBY_KM)))
     out = inp.sales.select("property_address").distinct().join(counts, "property_address", "left")
     return out.select(
         "property_address",

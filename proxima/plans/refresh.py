@@ -25,6 +25,7 @@ from proxima.plans.tables import Lake
 from proxima.settings import NEARBY_KM
 
 NEAR_PAIRS_TABLE = "stg_recreation_proximities"
+ADDRESS_TABLE = "dwh_address_features"
 STEPS = ("load_sales", "load_postal", "load_facilities", "publish_views", "build_pairs", "build_features")
 
 
@@ -62,19 +63,17 @@ class Refresh:
     def build_pairs(self) -> None:
         """Replace the stored pair table: distinct tuples within the radius."""
         sales = self.lake.read(SALES_TABLE)
-        geo = self.spark.table("stg_recreation_locations") if self.spark.catalog.tableExists(
-            "stg_recreation_locations") else geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
+        geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
         self.lake.replace_all(NEAR_PAIRS_TABLE, tuples_of_pairs(pairs_within(sales, geo, self.radius_km)))
 
     def build_features(self) -> None:
-        """Replace the per-sale feature table in full."""
+        """Replace the per-address and per-sale feature tables in full."""
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
-        features = address_features(sales, geo, radius_km=self.radius_km)
+        self.lake.replace_all(ADDRESS_TABLE, address_features(sales, geo, radius_km=self.radius_km))
+        features = self.lake.read(ADDRESS_TABLE)
         self.lake.replace_all(FEATURE_TABLE, features_of_sales(sales.select("property_address", "price"), features))
-        self.lake.read(FEATURE_TABLE).select(
-            "property_address", *[c for c in self.lake.read(FEATURE_TABLE).columns if c.endswith("_proximity")]
-        ).createOrReplaceTempView("dwh_facilities_closest")
+        features.select("property_address", *[c for c in features.columns if c.endswith("_proximity")]).createOrReplaceTempView("dwh_facilities_closest")
 
     def run(self, start: str = STEPS[0], stop_after: str | None = None) -> DataFrame:
         """Run the steps from ``start``; ``stop_after`` ends the run early."""
@@ -88,10 +87,7 @@ class Refresh:
 def refresh_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole refresh: load three source tables, publish views, build the
     pair and feature tables; running it again leaves every table unchanged."""
-    lake = Lake.fresh(spark)
-    refresh = Refresh(spark, lake, RawTables.read(spark, sf_dir))
-    refresh.run()
-    return refresh.run()
+    return Refresh(spark, Lake.fresh(spark), RawTables.read(spark, sf_dir)).run()
 
 
 def restart_refresh_after_stop(spark: SparkSession, sf_dir: str, stop_after: str = "load_facilities") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,10 +137,20 @@ class Lake:
                 self.clear_batch(table, tag)
 
     def replace_all(self, table: str, df: DataFrame) -> None:
-        """Replace a whole table (derived tables are rebuilt in full)."""
-        if not self.exists(table):
-            self.declare(table, df.schema, partitioned=False)
-        df.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        """Replace a whole table (derived tables are rebuilt in full).
+
+        The rows go to a new folder and the table then points there, so a write
+        that fails leaves the old rows in place, and ``df`` may read the table.
+        """
+        folder = f"{self.path(table)}-{uuid.uuid4().hex[:12]}"
+        if self.exists(table):
+            df = df.select(*self.columns(table))
+        df.write.parquet(folder)
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(self.name(table))
+        else:
+            self.spark.catalog.createTable(self.name(table), path=folder, source="parquet", schema=df.schema)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))

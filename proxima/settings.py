@@ -47,10 +47,10 @@ NULL_TOKENS = (
 
 # A plain decimal number: optional sign, digits with an optional point,
 # optional exponent, and nothing else.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A plain integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Address text a sale must contain to be kept (case-sensitive).
 SALES_AREA_TEXT = "Toronto, ON"
