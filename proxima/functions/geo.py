@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxima.settings import EARTH_RADIUS_KM
@@ -57,69 +57,73 @@ def normalised_lat_lon(lat: Column, lon: Column) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class Grid:
-    """Cell layout for joining points with sites closer than ``radius_km``."""
+    """Cell layout for joining points with sites closer than ``radius_km``.
 
-    radius_km: float
+    The radius is a number, or a column when rows use grids of different sizes.
+    """
+
+    radius_km: float | Column
     earth_radius_km: float = EARTH_RADIUS_KM
 
     @property
-    def angle(self) -> float:
-        return self.radius_km / self.earth_radius_km * (1 + _GRID_MARGIN)
+    def angle(self) -> Column:
+        return F.lit(self.radius_km) / F.lit(float(self.earth_radius_km)) * F.lit(1 + _GRID_MARGIN)
 
     @property
-    def is_global(self) -> bool:
+    def is_global(self) -> Column:
         """True when the radius reaches a quarter of the sphere: one cell holds all."""
         return self.angle >= math.pi / 2
 
     @property
-    def band_height(self) -> float:
-        return math.degrees(self.angle)
+    def band_height(self) -> Column:
+        return F.degrees(self.angle)
 
     @property
-    def bands(self) -> int:
-        return 1 if self.is_global else math.ceil(180.0 / self.band_height)
+    def last_band(self) -> Column:
+        return F.when(self.is_global, 0).otherwise(F.ceil(F.lit(180.0) / self.band_height).cast("int") - 1)
 
     def band_of(self, nlat: Column) -> Column:
-        if self.is_global:
-            return F.lit(0)
-        b = F.floor((nlat + 90.0) / F.lit(self.band_height)).cast("int")
-        return F.least(F.greatest(b, F.lit(0)), F.lit(self.bands - 1))
+        b = F.floor((nlat + 90.0) / self.band_height).cast("int")
+        return F.least(F.greatest(b, F.lit(0)), self.last_band)
 
     def cells_in_band(self, band: Column) -> Column:
         """Number of longitude cells of a band (1 when it touches a pole)."""
-        if self.is_global:
-            return F.lit(1)
-        lower = band.cast("double") * F.lit(self.band_height) - 90.0
-        upper = F.least(lower + F.lit(self.band_height), F.lit(90.0))
+        lower = band.cast("double") * self.band_height - 90.0
+        upper = F.least(lower + self.band_height, F.lit(90.0))
         phi_max = F.greatest(F.abs(lower), F.abs(upper))
-        reach = F.lit(math.sin(self.angle)) / F.cos(F.radians(phi_max))
+        reach = F.sin(self.angle) / F.cos(F.radians(phi_max))
         width = F.degrees(F.asin(reach)) * (1 + _GRID_MARGIN)
         n = F.floor(F.lit(360.0) / width).cast("int")
-        return F.when((phi_max >= 90.0) | (reach >= 1.0) | (n < 1), F.lit(1)).otherwise(n)
+        return F.when(self.is_global | (phi_max >= 90.0) | (reach >= 1.0) | (n < 1), F.lit(1)).otherwise(n)
 
     def cell_of(self, nlon: Column, n_cells: Column) -> Column:
         width = F.lit(360.0) / n_cells.cast("double")
         return F.pmod(F.floor((nlon + 180.0) / width).cast("int"), n_cells)
 
-    def point_key(self, lat: Column, lon: Column) -> tuple[Column, Column]:
-        """(band, cell) of a point."""
-        nlat, nlon = normalised_lat_lon(lat, lon)
-        band = self.band_of(nlat)
-        return band, self.cell_of(nlon, self.cells_in_band(band))
-
-    def neighbourhood_keys(self, lat: Column, lon: Column) -> Column:
-        """Array of (band, cell) structs covering every point within the radius."""
-        nlat, nlon = normalised_lat_lon(lat, lon)
-        if self.is_global:
-            return F.array(F.struct(F.lit(0).alias("band"), F.lit(0).alias("cell")))
-        own = self.band_of(nlat)
-        last = self.bands - 1
-        bands = F.filter(F.array(own - 1, own, own + 1), lambda b: (b >= 0) & (b <= last))
-
-        def cells(b: Column) -> Column:
-            n = self.cells_in_band(b)
-            j = self.cell_of(nlon, n)
-            around = F.array_distinct(F.array(F.pmod(j - 1, n), j, F.pmod(j + 1, n)))
-            return F.transform(around, lambda c: F.struct(b.alias("band"), c.alias("cell")))
-
-        return F.flatten(F.transform(bands, cells))
+    def add_cell(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
+        """Adds the cell of each point as ``_band`` and ``_cell``.
+
+        Every step is a column of its own, so that no step is computed twice.
+        """
+        nlat, nlon = normalised_lat_lon(F.col(lat), F.col(lon))
+        return (
+            points.withColumns({"_nlat": nlat, "_nlon": nlon})
+            .withColumn("_band", self.band_of(F.col("_nlat")))
+            .withColumn("_cells", self.cells_in_band(F.col("_band")))
+            .withColumn("_cell", self.cell_of(F.col("_nlon"), F.col("_cells")))
+            .drop("_nlat", "_nlon", "_cells")
+        )
+
+    def add_cells_around(self, sites: DataFrame, lat: str, lon: str) -> DataFrame:
+        """Copies each site to the (up to nine) cells that cover every point within the radius."""
+        nlat, nlon = normalised_lat_lon(F.col(lat), F.col(lon))
+        j, n = F.col("_own"), F.col("_cells")
+        return (
+            sites.withColumns({"_nlat": nlat, "_nlon": nlon})
+            .withColumn("_own", self.band_of(F.col("_nlat")))
+            .withColumn("_band", F.explode(F.sequence(F.greatest(j - 1, F.lit(0)), F.least(j + 1, self.last_band))))
+            .withColumn("_cells", self.cells_in_band(F.col("_band")))
+            .withColumn("_own", self.cell_of(F.col("_nlon"), n))
+            .withColumn("_cell", F.explode(F.array_distinct(F.array(F.pmod(j - 1, n), j, F.pmod(j + 1, n)))))
+            .drop("_nlat", "_nlon", "_cells", "_own")
+        )

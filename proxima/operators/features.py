@@ -3,7 +3,7 @@
 The pair table's meaning is "every sale against every geocoded facility", kept
 as distinct (address, location, category, type, distance) tuples.  Nothing
 here forms those all pairs: counts come from the grid radius join and closest
-distances from the growing-radius search, both over distinct sale points and
+distances from the two-pass nearest-site search, both over distinct sale points and
 distinct sites, so the work grows with the points near each site rather than
 with the product of the two tables.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proxima.session import materialise
-from proxima.operators.spatial import GROWTH, closest_per_category, radius_join
+from proxima.operators.spatial import closest_per_category, radius_join
 from proxima.settings import FACILITY_COLUMNS, FEATURE_CATEGORIES, NEARBY_KM, category_prefix
 
 def geocode(facilities: DataFrame, postal: DataFrame) -> DataFrame:
@@ -85,12 +85,10 @@ def count_view(near_tuples: DataFrame, categories=FEATURE_CATEGORIES) -> DataFra
     )
 
 
-def point_minima(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEGORIES,
-                 near_pairs: DataFrame | None = None, start_km: float = NEARBY_KM) -> DataFrame:
+def point_minima(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEGORIES) -> DataFrame:
     """Closest distance per distinct sale coordinate and category, however far.
 
-    Returns ``point_lat``, ``point_lon``, ``category``, ``min_km``.  ``near_pairs``
-    (from ``pairs_within`` at ``start_km``) settles the first level for free.
+    Returns ``point_lat``, ``point_lon``, ``category``, ``min_km``.
     """
     coords = sale_points(sales).select(
         F.col("sale_latitude").alias("point_lat"), F.col("sale_longitude").alias("point_lon")
@@ -100,14 +98,8 @@ def point_minima(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEG
         F.col("site_latitude").alias("site_lat"),
         F.col("site_longitude").alias("site_lon"),
     )
-    first = None
-    if near_pairs is not None:
-        first = near_pairs.where(F.col("facility_category").isin(*categories)).groupBy(
-            F.col("sale_latitude").alias("point_lat"),
-            F.col("sale_longitude").alias("point_lon"),
-            F.col("facility_category").alias("category"),
-        ).agg(F.min("distance_km").alias("min_km"))
-    return closest_per_category(coords, sites, list(categories), start_km=start_km, first_found=first)
+    wanted = coords.withColumn("category", F.explode(F.array(*[F.lit(c) for c in categories])))
+    return closest_per_category(wanted, sites)
 
 
 def address_minima(sales: DataFrame, minima: DataFrame) -> DataFrame:
@@ -128,8 +120,7 @@ def pivot_closest(per_address: DataFrame, addresses: DataFrame, categories=FEATU
     return addresses.join(wide, "property_address", "left")
 
 
-def closest_view(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEGORIES,
-                 near_pairs: DataFrame | None = None) -> DataFrame:
+def closest_view(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEGORIES) -> DataFrame:
     """Per address, the closest site distance of each category at any range.
 
     Every address with a point has pair-table rows as soon as any site exists,
@@ -138,7 +129,7 @@ def closest_view(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_CATEG
     addresses = sales.select("property_address").distinct()
     if geocoded.isEmpty():
         addresses = addresses.limit(0)
-    minima = point_minima(sales, geocoded, categories, near_pairs)
+    minima = point_minima(sales, geocoded, categories)
     return pivot_closest(address_minima(sales, minima), addresses, categories)
 
 
@@ -152,7 +143,7 @@ def address_features(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_C
     One aggregate over the nearby tuples gives both the counts and, for every
     address with a site of the category inside the radius, its exact closest
     distance (anything outside is farther).  Only the remaining address and
-    category pairs send their points to the growing-radius search.
+    category pairs send their points to the nearest-site search.
     """
     cats = list(categories)
     sales = sales.select("property_address", "latitude", "longitude")
@@ -186,7 +177,7 @@ def address_features(sales: DataFrame, geocoded: DataFrame, categories=FEATURE_C
         F.col("site_latitude").alias("site_lat"),
         F.col("site_longitude").alias("site_lon"),
     )
-    far = closest_per_category(coords, sites, cats, start_km=radius_km * GROWTH, pending=coords)
+    far = closest_per_category(coords.dropna(), sites)
     far_per_address = pending_points.join(
         far,
         (pending_points.sale_latitude == far.point_lat) & (pending_points.sale_longitude == far.point_lon)

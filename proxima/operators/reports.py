@@ -9,10 +9,6 @@ from proxima.operators.features import sale_points, site_points
 from proxima.operators.spatial import ranked_by_distance
 from proxima.settings import FEATURE_CATEGORIES, category_prefix
 
-# First radius, in km, of the search for the closest sites per address and
-# category; in a city most pairs find their few closest within it.
-RANK_START_KM = 0.5
-
 
 def page_by_price(features: DataFrame, offset: int = 500, limit: int = 5,
                   category: str = "Outdoor Pool") -> DataFrame:
@@ -64,7 +60,6 @@ def ranked_closest(sales: DataFrame, geocoded: DataFrame, categories: list[str],
         order=["facility_location", "facility_type"],
         k=k,
         on=("facility_category",),
-        start_km=RANK_START_KM,
     )
     return ranked.select(
         "property_address",

@@ -1,29 +1,39 @@
 """Distance joins between sale points and sites without forming all pairs.
 
 ``radius_join`` is the spatial equi-join on the grid of ``proxima.functions.geo``
-followed by the exact distance test.  The nearest-site searches grow the radius
-level by level: a point is settled once the search at radius r finds what it
-needs strictly inside r (nothing farther can beat it), and only unsettled
-points go on to the next, wider level.  Levels are written to the
-shared folder and read back, which cuts lineage and survives lost executors.  The last level's grid is one cell, so every search ends exact.
+followed by the exact distance test.
+
+The nearest-site searches take two passes, whatever the size of the tables.
+The first bounds how far each point has to look: sites are laid on grids of
+growing cell size, every cell keeps a few of them, and one probe for each group
+of neighbouring points measures those around it.  The k-th distance that it
+finds, plus the way to it, bounds the k-th distance of every point of its group.
+The second pass joins each point once, on the smallest grid that covers its
+bound, so a point meets few sites in a dense city and in open country alike.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proxima.functions.geo import Grid, haversine_km
 from proxima.session import materialise
-from proxima.settings import EARTH_RADIUS_KM
 
-# Radius growth factor between levels of the closest-distance search, and of
-# the ranked search, whose candidates per level grow with the square of it.
-GROWTH = 4.0
-RANK_GROWTH = 2.0
+# Radii, in km, of the grids that searches use.  The last one spans the sphere.
+SEARCH_RADII = tuple(0.125 * 3.0**i for i in range(12))
+
+# Cell size, in km, of the points that share one probe.
+PROBE_CELL_KM = 0.375
+
+# Sites that a cell keeps for the first pass, for each site that is asked for.
+KEPT_PER_CELL = 4
+
+# Points of one cell are dealt over this many tasks in the second pass.
+SALTS = 16
+
+# Added to every bound, in km: more than rounding can take from a distance.
+BOUND_SLACK_KM = 0.001
 
 
 def radius_join(points: DataFrame, sites: DataFrame, radius_km: float,
@@ -36,134 +46,126 @@ def radius_join(points: DataFrame, sites: DataFrame, radius_km: float,
     null coordinate never match.
     """
     grid = Grid(radius_km)
-    band, cell = grid.point_key(F.col(point_lat), F.col(point_lon))
-    keyed_points = points.withColumn("_band", band).withColumn("_cell", cell)
-    keyed_sites = (
-        sites.withColumn("_key", F.explode(grid.neighbourhood_keys(F.col(site_lat), F.col(site_lon))))
-        .withColumn("_band", F.col("_key.band"))
-        .withColumn("_cell", F.col("_key.cell"))
-        .drop("_key")
-    )
-    joined = keyed_points.join(keyed_sites, ["_band", "_cell", *on]).drop("_band", "_cell")
+    joined = grid.add_cell(points, point_lat, point_lon).join(
+        grid.add_cells_around(sites, site_lat, site_lon), ["_band", "_cell", *on]
+    ).drop("_band", "_cell")
     d = haversine_km(F.col(point_lat), F.col(point_lon), F.col(site_lat), F.col(site_lon))
     return joined.withColumn(distance, d).where(F.col(distance) < F.lit(radius_km))
 
 
-# Once the unsettled points times the sites fall under this many distance
-# evaluations, the search goes straight to its last, sphere-wide level: the
-# remaining work is then bounded and no further rounds are worth their cost.
-FINAL_LEVEL_BUDGET = 20_000_000
+_CELL = ["_radius", "_band", "_cell"]
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    return materialise(df, "search")
+def _with_cell(points: DataFrame) -> DataFrame:
+    """Adds the cell of each point on the grid of its own ``_radius``."""
+    return Grid(F.col("_radius")).add_cell(points, "point_lat", "point_lon")
 
 
-def _search(pending: DataFrame, site_count: int, start_km: float, settle, first_found=None,
-            growth: float = GROWTH) -> DataFrame:
-    """Run ``settle(pending, radius_km, is_last)`` over growing radii.
+def _sites_by_cell(sites: DataFrame) -> DataFrame:
+    """Every site in each cell around it, on every search grid."""
+    on_each_grid = sites.withColumn("_radius", F.explode(F.array(*[F.lit(r) for r in SEARCH_RADII])))
+    return materialise(Grid(F.col("_radius")).add_cells_around(on_each_grid, "site_lat", "site_lon"), "site-cells")
 
-    ``settle`` returns the rows it settled and the settled keys; unsettled
-    keys go on to the next level.  ``first_found`` may stand in for the first
-    level.  Returns the union of everything settled.
+
+def _bounded(points: DataFrame, site_cells: DataFrame, names: list[str], k: int, on: list[str]) -> DataFrame:
+    """Adds ``_bound``: no less than the distance to the k-th site with its own ``names``.
+
+    It is null where fewer than ``k`` such sites exist.
     """
-    pending = _materialise(pending)
-    done = []
-    r = start_km
-    first = True
-    while True:
-        left = pending.count()
-        if left == 0:
-            break
-        is_last = Grid(r).is_global or (not first and left * site_count <= FINAL_LEVEL_BUDGET)
-        radius = 1.01 * math.pi * EARTH_RADIUS_KM if is_last else r
-        if first and first_found is not None:
-            rows, keys = first_found
-        else:
-            rows, keys = settle(pending, radius, is_last)
-        rows = _materialise(rows)
-        done.append(rows)
-        if is_last:
-            break
-        pending = _materialise(pending.join(keys(rows), pending.columns, "left_anti"))
-        first = False
-        r *= growth
-    if not done:
-        return None
-    return reduce(DataFrame.unionByName, done)
-
-
-def closest_per_category(points: DataFrame, sites: DataFrame, categories: list[str],
-                         start_km: float = 1.0, first_found: DataFrame | None = None,
-                         pending: DataFrame | None = None) -> DataFrame:
-    """Minimum distance from every point to a site of each category, however far.
-
-    ``points``: distinct ``point_lat``, ``point_lon``.  ``sites``: ``category``,
-    ``site_lat``, ``site_lon``.  Returns ``point_lat``, ``point_lon``, ``category``,
-    ``min_km`` for each point and each listed category that has any site.
-    ``first_found`` may hold the same columns already settled for radius
-    ``start_km`` (minima strictly below it), which saves the first level.
-    ``pending`` may name the (point, category) pairs to search instead of
-    every point with every category.
+    distinct = site_cells.groupBy(*_CELL, *on, *names).agg(F.min(F.struct("site_lat", "site_lon")).alias("_site"))
+    order = Window.partitionBy(*_CELL, *on).orderBy(F.xxhash64(*names), *names)
+    kept = materialise(
+        distinct.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= KEPT_PER_CELL * k)
+        .groupBy(*_CELL, *on).agg(F.collect_list("_site").alias("_sites")),
+        "kept-sites",
+    )
+    group_cell = ["_group_band", "_group_cell"]
+    points = materialise(
+        Grid(PROBE_CELL_KM).add_cell(points, "point_lat", "point_lon")
+        .withColumnsRenamed({"_band": "_group_band", "_cell": "_group_cell"}),
+        "points",
+    )
+    # Any place serves as a probe, as the way to it is added to what it finds.
+    probe = [*group_cell, *on, "probe_lat", "probe_lon"]
+    probes = points.groupBy(*group_cell, *on).agg(F.min("point_lat").alias("probe_lat"), F.min("point_lon").alias("probe_lon"))
+    looks = Grid(F.col("_radius")).add_cell(
+        probes.withColumn("_radius", F.explode(F.array(*[F.lit(r) for r in SEARCH_RADII]))), "probe_lat", "probe_lon"
+    )
+    smallest = looks.join(kept.select(*_CELL, *on, (F.size("_sites") >= k).alias("_enough")), [*_CELL, *on]).groupBy(*probe).agg(
+        F.coalesce(F.min(F.when(F.col("_enough"), F.col("_radius"))), F.lit(SEARCH_RADII[-1])).alias("_radius")
+    )
+    distances = F.transform(
+        "_sites", lambda s: haversine_km(F.col("probe_lat"), F.col("probe_lon"), s["site_lat"], s["site_lon"])
+    )
+    found = Grid(F.col("_radius")).add_cell(smallest, "probe_lat", "probe_lon").join(kept, [*_CELL, *on]).select(
+        *probe, F.get(F.sort_array(distances), F.lit(k - 1)).alias("_found")
+    )
+    way = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("probe_lat"), F.col("probe_lon"))
+    return (
+        points.join(found, [*group_cell, *on])
+        .withColumn("_bound", F.col("_found") + way + F.lit(BOUND_SLACK_KM))
+        .drop(*group_cell, "probe_lat", "probe_lon", "_found")
+    )
+
+
+def _pairs_within_bound(points: DataFrame, site_cells: DataFrame, on: list[str]) -> DataFrame:
+    """Every point with the sites no farther than its ``_bound`` (null: all sites).
+
+    A cell's points are dealt over several keys, and its sites are copied to
+    those keys that hold any point.
     """
-    sites = _materialise(
-        sites.where(F.col("category").isin(*categories)).select("category", "site_lat", "site_lon").distinct()
+    covering = F.array_min(F.filter(F.array(*[F.lit(r) for r in SEARCH_RADII]), lambda r: r >= F.col("_bound")))
+    salt = F.pmod(F.xxhash64("point_lat", "point_lon"), F.lit(SALTS)).alias("_salt")
+    keyed = materialise(
+        _with_cell(points.withColumn("_radius", F.coalesce(covering, F.lit(SEARCH_RADII[-1])))).select("*", salt), "bounded-points"
     )
-    site_count = sites.count()
+    copies = site_cells.join(keyed.select(*_CELL, *on, "_salt").distinct(), [*_CELL, *on])
+    d = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("site_lat"), F.col("site_lon"))
+    return (
+        keyed.join(copies, [*_CELL, *on, "_salt"])
+        .withColumn("distance_km", d)
+        .where(F.col("_bound").isNull() | (F.col("distance_km") <= F.col("_bound")))
+        .drop(*_CELL, "_salt", "_bound")
+    )
+
+
+def closest_per_category(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Minimum distance from every point to a site of its category, however far.
+
+    ``points``: distinct ``point_lat``, ``point_lon`` and ``category``, without
+    null coordinates.  ``sites``: ``category``, ``site_lat``, ``site_lon``.
+    Returns the columns of ``points`` and ``min_km``; points whose category has
+    no site are left out.
+    """
     keys = ["point_lat", "point_lon", "category"]
-    if pending is None:
-        pending = points.select("point_lat", "point_lon").withColumn(
-            "category", F.explode(F.array(*[F.lit(c) for c in categories])))
-    pending = pending.join(sites.select("category").distinct(), "category", "left_semi").select(*keys)
-
-    def settle(todo: DataFrame, radius: float, is_last: bool):
-        pairs = radius_join(todo, sites, radius, "point_lat", "point_lon", "site_lat", "site_lon", on=("category",))
-        return pairs.groupBy(*keys).agg(F.min("distance_km").alias("min_km")), lambda rows: rows.select(*keys)
-
-    first = None
-    if first_found is not None:
-        first = (first_found.where(F.col("min_km") < F.lit(start_km)).select(*keys, "min_km"),
-                 lambda rows: rows.select(*keys))
-    found = _search(pending, site_count, start_km, settle, first)
-    if found is None:
-        return points.sparkSession.createDataFrame(
-            [], "point_lat float, point_lon float, category string, min_km double")
-    return found
+    places = sites.select("category", "site_lat", "site_lon").dropna().distinct()
+    site_cells = _sites_by_cell(places)
+    bounded = _bounded(points.select(*keys), site_cells, ["site_lat", "site_lon"], 1, ["category"])
+    return _pairs_within_bound(bounded, site_cells, ["category"]).groupBy(*keys).agg(F.min("distance_km").alias("min_km"))
 
 
 def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], keep: list[str],
-                       order: list[str], k: int, on: tuple[str, ...] = (), start_km: float = 1.0) -> DataFrame:
+                       order: list[str], k: int, on: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` closest distinct candidates of every group, ranked.
 
     ``points`` holds the ``group`` columns, ``point_lat`` and ``point_lon`` (a
     group may own several points, whose candidates pool); ``sites`` holds
     ``site_lat``, ``site_lon`` and the site columns.  A candidate is a distinct
     combination of the ``keep`` columns and ``distance_km``; candidates rank by
-    distance, then by ``order``.  A group is settled at radius r once it has k
-    candidates strictly inside r.  Returns ``keep``, ``distance_km`` and
+    distance, then by ``order``.  Returns ``keep``, ``distance_km`` and
     ``rank`` (1..k, fewer when fewer exist).  The rank filter becomes a window
     group limit that Spark applies before the shuffle as well as after it.
     """
-    points = _materialise(points)
-    sites = _materialise(sites)
-    site_count = sites.count()
+    on = list(on)
+    names = [c for c in keep if c in sites.columns and c not in on]
+    site_cells = _sites_by_cell(sites.dropna(subset=["site_lat", "site_lon"]))
+    bounded = _bounded(points, site_cells, names, k, on)
+    nearest = F.min("_bound").over(Window.partitionBy(*group))
+    pairs = _pairs_within_bound(bounded.withColumn("_bound", nearest), site_cells, on)
+    # Identical candidates (the same tuple reached from two points of a
+    # group) share a dense rank, so ranking needs no separate distinct
+    # pass; the rank filter is applied before and after the shuffle.
     ordering = [F.col("distance_km").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order]]
-
-    def settle(todo: DataFrame, radius: float, is_last: bool):
-        pts = points.join(todo, group, "left_semi")
-        pairs = radius_join(pts, sites, radius, "point_lat", "point_lon", "site_lat", "site_lon", on=on)
-        # Identical candidates (the same tuple reached from two points of a
-        # group) share a dense rank, so ranking needs no separate distinct
-        # pass; the rank filter is applied before and after the shuffle.
-        ranked = pairs.select(*keep, "distance_km").withColumn(
-            "rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(*ordering))
-        ).where(F.col("rank") <= k).distinct()
-        if not is_last:
-            ranked = (ranked.withColumn("_found", F.max("rank").over(Window.partitionBy(*group)))
-                      .where(F.col("_found") >= k).drop("_found"))
-        return ranked, lambda rows: rows.select(*group).distinct()
-
-    found = _search(points.select(*group).distinct(), site_count, start_km, settle, growth=RANK_GROWTH)
-    if found is None:
-        return points.select(*[c for c in keep if c in points.columns]).limit(0)
-    return found
+    return pairs.select(*keep, "distance_km").withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(*ordering))
+    ).where(F.col("rank") <= k).distinct()

@@ -33,10 +33,6 @@ from proxima.settings import FEATURE_CATEGORIES, NEARBY_KM, SALES_DATASET, categ
 
 FEATURE_TABLE = "dwh_sales_facilities"
 
-# First search radius of the k-nearest-sites search, in km; with tens of sites
-# per square km in a city most points find their k nearest at the first level.
-KNN_START_KM = 0.5
-
 
 def features_of_sales(sales: DataFrame, features: DataFrame) -> DataFrame:
     """One row per sale row with its address's features (counts 0 when absent)."""
@@ -291,7 +287,7 @@ def k_nearest_sites_per_point(spark: SparkSession, sf_dir: str, k: int = 5) -> D
     sites = site_points(inp.geocoded).withColumnRenamed("site_latitude", "site_lat").withColumnRenamed("site_longitude", "site_lon")
     site_cols = ["facility_location", "facility_category", "facility_type", "site_lat", "site_lon"]
     ranked = ranked_by_distance(coords, sites, ["point_lat", "point_lon"], ["point_lat", "point_lon", *site_cols],
-                                site_cols, k, start_km=KNN_START_KM)
+                                site_cols, k)
     out = pts.join(ranked, (pts.sale_latitude == ranked.point_lat) & (pts.sale_longitude == ranked.point_lon))
     return out.select(
         "property_address",

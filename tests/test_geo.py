@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from proxima.functions.geo import haversine_km
-from proxima.operators.spatial import closest_per_category, radius_join
+from proxima.operators.spatial import closest_per_category, radius_join, ranked_by_distance
 
 # Made-up points chosen to sit on cell edges, across the antimeridian, near
 # both poles, at the equator and at out-of-range latitudes.
@@ -62,12 +62,35 @@ def test_haversine_edges(spark):
 def test_closest_search_equals_brute_force_minimum(frames):
     pts, sites = frames
     pts = pts.where(F.col("point_lat").isNotNull()).select("point_lat", "point_lon").distinct()
-    cats = ["Outdoor Pool", "Sport Field", "Outdoor Rink", "Outdoor Track"]
-    got = {(r.point_lat, r.point_lon, r.category): r.min_km
-           for r in closest_per_category(pts, sites, cats).collect()}
+    wanted = pts.crossJoin(sites.select("category").distinct())
+    got = {(r.point_lat, r.point_lon, r.category): r.min_km for r in closest_per_category(wanted, sites).collect()}
     d = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("site_lat"), F.col("site_lon"))
     exp = {(r.point_lat, r.point_lon, r.category): r.m for r in
            pts.crossJoin(sites).groupBy("point_lat", "point_lon", "category").agg(F.min(d).alias("m")).collect()}
     assert got.keys() == exp.keys()
     for k in exp:
         assert math.isclose(got[k], exp[k], rel_tol=1e-12)
+
+
+def test_ranked_search_with_a_dense_cell_and_a_far_site(spark):
+    """Many points and sites in one city block, one site a continent away, one lone point."""
+    pts = spark.range(300).select(
+        (F.col("id") % 120).alias("owner"), (43.65 + F.col("id") * 1e-5).cast("float").alias("point_lat"),
+        (-79.38 - F.col("id") % 7 * 1e-5).cast("float").alias("point_lon"),
+    ).union(spark.createDataFrame([(999, -45.0, 170.0)], "owner long, lat float, lon float"))
+    sites = spark.range(60).select(
+        F.col("id").alias("site"), (43.651 + F.col("id") % 20 * 1e-5).cast("float").alias("site_lat"),
+        F.lit(-79.3801).cast("float").alias("site_lon"),
+    ).union(spark.createDataFrame([(777, 10.0, 20.0)], "site long, lat float, lon float"))
+    d = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("site_lat"), F.col("site_lon"))
+    pairs = {(r.owner, r.d, r.site) for r in pts.crossJoin(sites).select("owner", "site", d.alias("d")).collect()}
+    for k in (3, 70):
+        expected = {}
+        for owner, distance, site in sorted(pairs):
+            rows = expected.setdefault(owner, [])
+            if len(rows) < k:
+                rows.append((len(rows) + 1, site, distance))
+        got = {}
+        for r in ranked_by_distance(pts, sites, ["owner"], ["owner", "site"], ["site"], k).collect():
+            got.setdefault(r.owner, []).append((r["rank"], r.site, r.distance_km))
+        assert {o: sorted(rows) for o, rows in got.items()} == expected
