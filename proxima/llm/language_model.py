@@ -2,10 +2,10 @@
 
 Words are counted over all training texts.  The commonest ones, a fixed number,
 are the model's symbols; all others are one symbol more, and which of them it is
-follows their own counts.  Latent states are trained by Baum-Welch: a few
-rounds on a bounded sample of text windows give a start, then expected counts
-from every training text, summed over all partitions, give the model.  A text's
-probability is computed exactly by the scaled forward recursion.
+follows their own counts.  Latent states are trained by Baum-Welch: every round
+takes the expected counts of all training texts, each as one whole chain, and
+sums them over all partitions.  A text's probability is computed exactly by the
+scaled forward recursion.
 
 Counts of rare words are never gathered anywhere: texts send the rare words that
 they hold to the counts by a join.  As no rare word is common, no key is hot.
@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 
 from proxima.llm.words import hash_words, slices
 from proxima.llm.workers import prepare_workers
-from proxima.session import materialise
+from proxima.session import discard, materialise, write_scratch
 
 SYMBOLS = 1 << 17
 STATES = 8
-WINDOW = 128
-SAMPLE_WINDOWS = 12_000
-SAMPLE_ROUNDS = 15
+ROUNDS = 16
+#: Long texts are cut into pieces of this many tokens that are worked on side by side.
+PIECE = 1024
+TRAIN_TOKENS = 1_000_000
+#: Rows of expected counts that travel together.
+BLOCK = 1024
 SCORE_TOKENS = 2_000_000
 HELD_WORDS = 2_000_000
 #: Weight, in tokens, of the average word in a word's share of the states.
@@ -40,7 +43,7 @@ PRIOR_TOKENS = 2.0
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x454E44)
 
-_COUNTS = [f"s{k}" for k in range(STATES)]
+_SUM = np.ones((STATES, STATES), dtype=np.float32)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,43 +100,103 @@ class HiddenMarkovModel(NamedTuple):
     emit: np.ndarray
 
 
-def expected_counts(model: HiddenMarkovModel, windows: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of text windows under the model.
+class _Pieces(NamedTuple):
+    """Texts cut into pieces, the longest first: where they begin, their sizes and their numbers in their texts.
 
-    ``windows`` is a matrix of symbols; -1 fills the rest of a last window.  The
-    symbol after ``end`` begins a new text.  A window that begins inside a text
-    starts as a text does.
+    ``place`` says where the pieces, text after text, are in this order, and
+    ``alive`` how many of them have a token at each step.
+    """
+
+    begin: np.ndarray
+    size: np.ndarray
+    number: np.ndarray
+    place: np.ndarray
+    alive: np.ndarray
+
+
+def _pieces(after: np.ndarray) -> _Pieces:
+    """Cuts texts that end before the positions ``after``."""
+    first = np.concatenate([[0], after[:-1]])
+    n = -(-(after - first) // PIECE)
+    number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    begin = np.repeat(first, n) + number * PIECE
+    size = np.minimum(np.repeat(after, n) - begin, PIECE)
+    order = np.argsort(-size, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    alive = np.searchsorted(-size[order], -np.arange(size.max()), side="left")
+    return _Pieces(begin[order], size[order], number[order], place, alive)
+
+
+def _borders(pieces: _Pieces, symbols: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece gets from the rest of its text: the states before it, and the weight of what follows."""
+    before = np.tile(start, (len(pieces.size), 1))
+    behind = np.ones_like(before)
+    number = pieces.number[pieces.place]
+    later = np.flatnonzero(number)
+    if not len(later):
+        return before, behind
+    chained = np.sort(pieces.place[np.union1d(later, later - 1)])
+    begin, size = pieces.begin[chained], pieces.size[chained]
+    through = np.where(pieces.number[chained, None, None] > 0, move, np.eye(STATES, dtype=np.float32))
+    through *= emit.take(symbols[begin], axis=0)[:, None]
+    for t in range(1, size[0]):
+        n = int(np.searchsorted(-size, -t, side="left"))
+        ahead = (through[:n].reshape(-1, STATES) @ move).reshape(n, STATES, STATES)
+        ahead *= emit.take(symbols[begin[:n] + t], axis=0)[:, None]
+        if t % 4 == 0:
+            ahead /= ahead.reshape(n, -1).max(axis=1)[:, None, None]
+        through[:n] = ahead
+    row = np.zeros(len(pieces.size), dtype=np.int64)
+    row[chained] = np.arange(len(chained))
+    later = later[np.argsort(number[later], kind="stable")]
+    steps = np.split(later, np.flatnonzero(np.diff(number[later])) + 1)
+    for now in steps:
+        last, own = pieces.place[now - 1], pieces.place[now]
+        found = np.einsum("ni,nij->nj", before[last], through[row[last]])
+        before[own] = found / found.sum(axis=1, keepdims=True)
+    for now in reversed(steps):
+        last, own = pieces.place[now - 1], pieces.place[now]
+        found = np.einsum("nij,nj->ni", through[row[own]], behind[own])
+        behind[last] = found / found.max(axis=1, keepdims=True)
+    return before, behind
+
+
+def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions of whole texts under the model.
+
+    ``symbols`` are the texts one after the other, each closed by ``end``.
     """
-    rows, width = windows.shape
-    filled = windows >= 0
-    symbols = np.where(filled, windows, 0)
-    shown = model.emit[symbols].astype(np.float32)
-    shown[~filled] = 1
-    fresh = np.ones((rows, width), dtype=bool)
-    fresh[:, 1:] = symbols[:, :-1] == end
     start, move = model.start.astype(np.float32), model.move.astype(np.float32)
-    forward = np.empty_like(shown)
-    for t in range(width):
-        ahead = np.where(fresh[:, t, None], start, forward[:, t - 1] @ move if t else start)
-        ahead *= shown[:, t]
-        forward[:, t] = ahead / ahead.sum(axis=1, keepdims=True)
-    starts, moves = np.zeros(STATES), np.zeros((STATES, STATES))
-    backward = np.ones((rows, STATES), dtype=np.float32)
-    states = np.empty_like(shown)
-    for t in range(width - 1, -1, -1):
-        both = forward[:, t] * backward
-        states[:, t] = both / both.sum(axis=1, keepdims=True)
-        states[~filled[:, t], t] = 0
-        starts += states[fresh[:, t], t].sum(axis=0)
+    emit = np.ascontiguousarray(model.emit / model.emit.max(axis=1, keepdims=True), dtype=np.float32)
+    pieces = _pieces(np.flatnonzero(symbols == end) + 1)
+    before, behind = _borders(pieces, symbols, start, move, emit)
+    opening = pieces.number == 0
+    shown = [symbols[pieces.begin[:n] + t] for t, n in enumerate(pieces.alive)]
+    forward, last = [], np.empty_like(before)
+    for t, n in enumerate(pieces.alive):
+        ahead = forward[-1][:n] @ move if t else np.where(opening[:, None], start, before @ move)
+        ahead *= emit.take(shown[t], axis=0)
+        ahead /= ahead @ _SUM
+        forward.append(ahead)
+        last[:n] = ahead
+    behind /= (last * behind) @ _SUM
+    moves, states, backward = np.zeros((STATES, STATES)), [None] * len(forward), move.T.copy()
+    for t in range(len(forward) - 1, -1, -1):
+        n = pieces.alive[t]
+        states[t] = forward[t] * behind[:n]
+        seen = emit.take(shown[t], axis=0) * behind[:n]
+        earlier = forward[t - 1][:n] if t else before[~opening]
+        if not t:
+            seen = seen[~opening]
+        back = seen @ backward
+        scale = (earlier * back) @ _SUM
+        moves += earlier.T @ (seen / scale)
         if t:
-            inside = ~fresh[:, t] & filled[:, t]
-            seen = shown[:, t] * backward
-            back = seen @ move.T
-            scale = (forward[:, t - 1] * back).sum(axis=1, keepdims=True)
-            moves += (forward[inside, t - 1] / scale[inside]).T @ seen[inside]
-            backward = np.where(fresh[:, t, None], np.float32(1), back / back.max(axis=1, keepdims=True))
-    flat = symbols.reshape(-1)
-    emits = np.column_stack([np.bincount(flat, states[:, :, k].reshape(-1), len(model.emit)) for k in range(STATES)])
+            behind[:n] = back / scale
+    starts = states[0][opening].sum(axis=0, dtype=np.float64)
+    flat, weights = np.concatenate(shown), np.concatenate(states)
+    emits = np.column_stack([np.bincount(flat, weights[:, k], len(emit)) for k in range(STATES)])
     return starts, moves * model.move, emits
 
 
@@ -152,29 +215,60 @@ def fitted(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray, frequency:
     )
 
 
-def _windows(part: pa.RecordBatch, vocabulary: Vocabulary) -> np.ndarray:
-    symbols = vocabulary.symbols(tokens(part.column("text"))[0])
-    return np.concatenate([symbols, np.full(-len(symbols) % WINDOW, -1, dtype=np.int32)]).reshape(-1, WINDOW)
-
-
-def _sample(batches: Iterator[pa.RecordBatch], vocabulary, share: float) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(batches):
+def _as_symbols(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
+    """Every text as 32-bit symbols."""
+    for batch in batches:
         for part in slices(batch):
-            windows = _windows(part, vocabulary.value)
-            draw = np.random.default_rng([len(windows), number, int(windows[0, 0]) + 1]).random(len(windows))
-            yield pa.record_batch({"symbols": pa.array([w.tobytes() for w in windows[draw < share]], pa.binary())})
+            hashes, first = tokens(part.column("text"))
+            symbols = vocabulary.value.symbols(hashes)
+            buffers = [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(symbols)]
+            yield pa.record_batch({"symbols": pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)})
 
 
-def _expect(batches: Iterator[pa.RecordBatch], vocabulary, model, end: int) -> Iterator[pa.RecordBatch]:
-    starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(model.value.emit), STATES))
+def _expect(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.RecordBatch]:
+    """Expected starts, moves and emissions of a task's texts, one below the other, in blocks of rows."""
+    rows = 1 + STATES + len(model.value.emit)
+    counts = np.zeros((-(-rows // BLOCK) * BLOCK, STATES))
     for batch in batches:
-        for part in slices(batch):
-            found = expected_counts(model.value, _windows(part, vocabulary.value), end)
-            starts, moves, emits = starts + found[0], moves + found[1], emits + found[2]
-    used = np.flatnonzero(emits.sum(axis=1) > 0)
-    counts = np.vstack([starts, moves, emits[used]]).astype(np.float32)
-    keys = np.concatenate([np.arange(-1 - STATES, 0), used])
-    yield pa.record_batch({"key": pa.array(keys)} | {name: pa.array(counts[:, k].copy()) for k, name in enumerate(_COUNTS)})
+        column = batch.column("symbols").cast(pa.large_binary())
+        if not len(column):
+            continue
+        offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1] // 4
+        symbols, at = np.frombuffer(column.buffers()[2], dtype=np.int32, count=offsets[-1]), 0
+        while at < len(column):
+            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + TRAIN_TOKENS, side="right")) - 1)
+            starts, moves, emits = expected_counts(model.value, symbols[offsets[at]:offsets[upto]], end)
+            counts[0] += starts
+            counts[1:1 + STATES] += moves
+            counts[1 + STATES:rows] += emits
+            at = upto
+    blocks = counts.reshape(-1, BLOCK * STATES)
+    used = np.flatnonzero(blocks.any(axis=1))
+    yield pa.record_batch({"block": pa.array(used), "counts": pa.array([blocks[i].tobytes() for i in used], pa.binary())})
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+            total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), dtype=np.float64)
+    yield pa.record_batch({"block": pa.array(list(total), pa.int64()), "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())})
+
+
+def _next_model(texts: DataFrame, model: HiddenMarkovModel, frequency: np.ndarray, end: int) -> HiddenMarkovModel:
+    """One round of Baum-Welch over all texts, given as symbols."""
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sums = (
+        texts.mapInArrow(partial(_expect, model=sent, end=end), "block long, counts binary")
+        .repartition("block").mapInArrow(_add_blocks, "block long, counts binary").collect()
+    )
+    sent.destroy()
+    rows = 1 + STATES + len(frequency)
+    found = np.zeros((-(-rows // BLOCK), BLOCK * STATES))
+    for block, counts in sums:
+        found[block] = np.frombuffer(counts, dtype=np.float64)
+    found = found.reshape(-1, STATES)[:rows]
+    return fitted(found[0], found[1:1 + STATES], found[1 + STATES:], frequency)
 
 
 def forward_scores(model: HiddenMarkovModel, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -276,22 +370,12 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
         return LanguageModel(vocabulary, model, counts)
     end_symbol = int(vocabulary.symbols(np.array([END]))[0])
     words = spark.sparkContext.broadcast(vocabulary)
-    share = min(1.0, SAMPLE_WINDOWS * WINDOW / total)
-    sample = texts.mapInArrow(partial(_sample, vocabulary=words, share=share), "symbols binary").toPandas()["symbols"]
-    windows = np.frombuffer(b"".join(sample), dtype=np.int32).reshape(-1, WINDOW)
-    for _ in range(SAMPLE_ROUNDS if len(windows) else 0):
-        found = [expected_counts(model, windows[i:i + 4096], end_symbol) for i in range(0, len(windows), 4096)]
-        model = fitted(*(sum(x) for x in zip(*found, strict=True)), frequency)
-    sums = (
-        texts.mapInArrow(
-            partial(_expect, vocabulary=words, model=spark.sparkContext.broadcast(model), end=end_symbol),
-            "key long, " + ", ".join(f"{name} float" for name in _COUNTS),
-        )
-        .groupBy("key").agg(*(F.sum(name).alias(name) for name in _COUNTS)).toPandas()
-    )
-    found = np.zeros((1 + STATES + len(frequency), STATES))
-    found[sums["key"].to_numpy(dtype=np.int64) + 1 + STATES] = sums[_COUNTS].to_numpy()
-    return LanguageModel(vocabulary, fitted(found[0], found[1:1 + STATES], found[1 + STATES:], frequency), counts)
+    path = write_scratch(texts.mapInArrow(partial(_as_symbols, vocabulary=words), "symbols binary"), "symbols")
+    encoded = spark.read.parquet(path)
+    for _ in range(ROUNDS):
+        model = _next_model(encoded, model, frequency, end_symbol)
+    discard(spark, path)
+    return LanguageModel(vocabulary, model, counts)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
