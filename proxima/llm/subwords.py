@@ -30,6 +30,8 @@ from proxima.llm.workers import prepare_workers
 
 REMEMBERED_WORDS = 400_000
 FOREVER = 1 << 60
+#: Up to this many symbols, a word's shorter prefixes are only worked out when they are asked for.
+SHORT_WORD = 100
 
 
 def byte_letters() -> list[str]:
@@ -104,22 +106,23 @@ class WordPairEncoder:
                     return False
         return True
 
-    def _last_token(self, symbols: str, last: list[int], sizes: list[int]) -> tuple[int, int]:
-        """The last token of a sequence of symbols, and how many of them it has.
+    def _last_token(self, symbols: str, length: int, stop: int, last: list[int], sizes: list[int]) -> tuple[int, int]:
+        """The last token of the first ``length`` symbols, and how many of them it has.
 
+        ``stop`` is ``length``, or for a whole word the end of its closing mark.
         ``last`` and ``sizes`` hold the same for the shorter prefixes; states not
         known yet are -1 and are filled in when they are asked for.
         """
-        find, pairs, length = self.usable.get, self.pairs, len(symbols) - self.end_length * symbols.endswith(self.end)
+        find, pairs = self.usable.get, self.pairs
         for start in range(max(0, length - self.longest), length):
-            token = find(symbols[start:])
+            token = find(symbols[start:stop])
             if token is None:
                 continue
             if not start:
                 return token, length
             before = last[start]
             if before < 0:
-                before, sizes[start] = self._last_token(symbols[:start], last, sizes)
+                before, sizes[start] = self._last_token(symbols, start, start, last, sizes)
                 last[start] = before
             pair = before << 32 | token
             apart = pairs.get(pair)
@@ -127,7 +130,7 @@ class WordPairEncoder:
                 apart = pairs[pair] = self._apart(before, token)
             if apart:
                 return token, length - start
-        raise ValueError(f"no encoding for {symbols!r}")
+        raise ValueError(f"no encoding for {symbols[:stop]!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Token ids of distinct words, as little-endian unsigned 32-bit integers."""
@@ -141,12 +144,16 @@ class WordPairEncoder:
             new = len(symbols) - shared
             last[shared + 1:], sizes[shared + 1:] = [-1] * new, [0] * new
             path = symbols
-            token, size = self._last_token(symbols + end, last, sizes)
-            packed, at = packs[token], len(symbols) - size
+            if len(symbols) > SHORT_WORD:  # from the shortest on, as every state may rest on the one before
+                for n in range(1, len(symbols)):
+                    if last[n] < 0:
+                        last[n], sizes[n] = self._last_token(symbols, n, n, last, sizes)
+            token, size = self._last_token(symbols + end, len(symbols), len(symbols) + self.end_length, last, sizes)
+            packed, at = [packs[token]], len(symbols) - size
             while at:
-                packed = packs[last[at]] + packed
+                packed.append(packs[last[at]])
                 at -= sizes[at]
-            out[word] = packed
+            out[word] = b"".join(packed[::-1])
         if len(self.pairs) > REMEMBERED_WORDS:
             self.pairs.clear()
         return out

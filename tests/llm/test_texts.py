@@ -99,6 +99,18 @@ def test_encoding_equals_the_tokenizers_library(documents):
         assert (row.n_tokens, row.decoded) == (len(ids), library.decode(ids, skip_special_tokens=False))
 
 
+def test_words_without_end_are_encoded():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    library, draw = Tokenizer.from_file(path), random.Random(9)
+    with open(path, encoding="utf-8") as file:
+        encoder = subwords.WordPairEncoder(file.read())
+    texts = ["a" * 100_000, "".join(draw.choice("acgt") for _ in range(100_000)), "=-" * 3000, "ü" * 3000]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_language_model_counts_and_scores(documents):
     model = language_model.train_language_model(documents)
     counts = Counter(w for _, t in rows_of(documents) for w in [*words(t), None])
