@@ -49,8 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents so that small sources get more weight; none is dropped."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.greatest("copies", F.lit(1)).cast("int")))
+    """Takes every document as often as the mix asks for, so that small sources get more weight."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return source_rates(docs).select(*docs.columns, copies.alias("_copy")).drop("_copy")
 
 

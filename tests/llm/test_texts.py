@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from proxima.llm import language_model, near_duplicates, quality, repeated_passages, source_mixing, subwords, toxicity
 from proxima.llm.suffix_sort import ByteQueues, _induce, suffix_order
 
@@ -209,6 +210,24 @@ def test_sources_meet_their_weights(spark):
         assert total[source] / sum(total.values()) == pytest.approx(weight / 8, abs=0.02)
 
 
+@pytest.mark.parametrize("without", [6, 9])
+def test_rates_settle_when_most_documents_have_no_source(spark, without):
+    rows = [(i, "a b c d", "en", None if i % 10 < without else f"s{min(i // 10 % 15, 4)}") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    shares = [n / 15 for n in (1, 1, 1, 1, 11)]
+    raised = [x**0.8 for x in shares]
+    expected = 12000 * sum(raised) * max(x / y for x, y in zip(shares, raised, strict=True)) / 0.95
+    rated = source_mixing.source_rates(table).collect()
+    assert sum(r.rate * r.n_tokens for r in rated) == pytest.approx(expected, rel=1e-3)
+    mixed = corpus_pipeline.mix_sources(spark, table, "")
+    assert mixed.count() == sum(r.copies for r in rated)
+
+
+def test_weights_that_cannot_be_met_are_an_error():
+    with pytest.raises(ValueError, match="no sampling rates"):
+        source_mixing.fit_prices(lambda prices: {"a": 5.0, "b": 5.0}, {"a": 1.0, "b": 9.0}, {"a": 5.0, "b": 5.0})
+
+
 def test_odd_and_empty_tables(documents, no_documents):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
