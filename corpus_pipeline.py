@@ -29,19 +29,28 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of every group of near duplicates.
+
+    One without an id is kept if no other of its group has one.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    first = keyed.select("_key", "doc_id").join(members, "_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that several documents share; documents left without text go."""
     kept = remove_repeated_passages(docs).select(
-        "doc_id", "n_removed", F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"), F.col("kept").cast("string").alias("raw")
+        F.coalesce("doc_id", "text_hash").alias("_key"), "text_hash", "n_removed",
+        F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"), F.col("kept").cast("string").alias("raw"),
     )
     text = F.coalesce("valid", F.make_valid_utf8("raw"))
-    left = kept.select("doc_id", "n_removed", text.alias("left"))
-    cut = docs.join(left, "doc_id").where((F.col("n_removed") == 0) | (F.length(F.trim("left")) > 0))
+    left = kept.select("_key", F.col("text_hash").alias("_hash"), "n_removed", text.alias("left")).dropDuplicates(["_key", "_hash"])
+    keyed = docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))).withColumn("_key", F.coalesce("doc_id", "_hash"))
+    cut = keyed.join(left, ["_key", "_hash"]).where((F.col("n_removed") == 0) | (F.length(F.trim("left")) > 0))
     changed = F.col("n_removed") > 0
     return cut.withColumns(
         {"text": F.when(changed, F.col("left")).otherwise(F.col("text")), "n_chars": F.when(changed, F.length("left").cast("long")).otherwise(F.col("n_chars"))}

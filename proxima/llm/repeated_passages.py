@@ -32,7 +32,8 @@ SEED_BYTES = 40
 SHARD_BYTES = 3_000_000
 SLICE_BYTES = 1 << 19
 
-_DOCUMENT = ["doc_id", "text_hash"]
+#: Tells texts apart and is never null; repeated rows share it, as they lose the same.
+_DOCUMENT = ["doc_key", "text_hash"]
 _STRETCH = ["seed", "content"]
 
 
@@ -83,7 +84,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             rows = pa.array(text)
             yield pa.record_batch(
                 {
-                    "doc_id": part.column("doc_id").take(rows),
+                    "doc_key": part.column("doc_key").take(rows),
                     "text_hash": part.column("text_hash").take(rows),
                     "seed": pa.array(mix(seed).view(np.int64)),
                     "content": pa.array(content.view(np.int64)),
@@ -194,6 +195,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     documents.  Repeated rows are documents of their own, so their long texts
     are removed.  Null, empty and shorter texts lose nothing.
 
+    A doc_id may be null.
+
     Returns one row per input row: ``doc_id``, ``text_hash`` (of the text, to
     tell rows with one id apart), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept`` (the remaining bytes).
@@ -201,11 +204,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200) -> DataFra
     spark = documents.sparkSession
     prepare_workers(spark)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.withColumn("doc_key", F.coalesce("doc_id", "text_hash"))
     long_texts = texts.where(F.octet_length("text") >= length)
     found_path = write_scratch(
         long_texts.mapInArrow(
             partial(_find_stretches, length=length),
-            "doc_id long, text_hash long, seed long, content long, at int, windows int, times long",
+            "doc_key long, text_hash long, seed long, content long, at int, windows int, times long",
         ),
         "stretches",
     )

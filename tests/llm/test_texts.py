@@ -71,6 +71,19 @@ def test_repeated_passages_match_brute_force(documents):
     assert sum(e[2] > 0 for e in expected) >= 7
 
 
+def test_documents_without_an_id_are_treated_like_others(spark):
+    passage = " ".join(prose_line(77))
+    texts = [(None, "first " + passage), (None, " ".join(prose_line(78)) + passage), (4, " ".join(prose_line(79)) + passage)]
+    texts += [(None, " ".join(prose_line(80))), (7, " ".join(prose_line(81))), (None, " ".join(prose_line(81))), (7, " ".join(prose_line(82)))]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in texts], "doc_id long, text string, n_chars long")
+    removed = repeated_passages.remove_repeated_passages(table.limit(4)).collect()
+    assert sorted((r.doc_id or 0, r.n_removed > 0) for r in removed) == [(0, False), (0, True), (0, True), (4, True)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert sorted(rows_of(kept), key=str) == sorted(texts[:5] + texts[6:], key=str)
+    cut = rows_of(corpus_pipeline.cut_repeated_passages(spark, kept, ""))
+    assert len(cut) == 6 and not any(passage in t for _, t in cut)
+
+
 def test_suffixes_are_sorted():
     draw = random.Random(4)
     for _ in range(300):
