@@ -5,8 +5,8 @@ page, so a lost executor leaves no half-written file behind.  Of pages with
 equal payloads only one is stored; the others refer to it.
 
 The reader takes plain and gzipped archives.  Where a record fails its checks
-it looks for the next version line, or the next readable gzip member, goes on
-from there and reports the bytes it had to skip.
+it looks for the next version line and the next gzip member alike, goes on from
+whichever valid one comes first and reports the bytes it had to skip.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ INFLATE_BYTES = 1 << 16
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+_BEGIN = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _SCHEMA = (
     "file string, offset long, n_bytes long, problem string, record_id string, record_type string, "
     "refers_to string, target_uri string, digest string, payload binary"
@@ -110,7 +111,7 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
 
 
 def read_records(data: bytes) -> Iterator[Record]:
-    """Records and gaps of a plain archive, which together cover all of its bytes."""
+    """Records and gaps of plain text, which together cover all of its bytes."""
     at = 0
     while at < len(data):
         try:
@@ -123,27 +124,38 @@ def read_records(data: bytes) -> Iterator[Record]:
             at = after
 
 
-def read_members(data: bytes) -> Iterator[Record]:
-    """Records and gaps of a gzipped archive; offsets are those of the compressed members."""
+def _unzip(data: bytes, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member at ``at`` and where it ends; zlib.error if it is damaged."""
+    unzip, after, content = zlib.decompressobj(31), at, bytearray()
+    while not unzip.eof:
+        if after >= len(data):
+            raise zlib.error("unfinished member")
+        content += unzip.decompress(data[after:after + INFLATE_BYTES])
+        after += INFLATE_BYTES
+    return bytes(content), min(after, len(data)) - len(unzip.unused_data)
+
+
+def read_archive(data: bytes) -> Iterator[Record]:
+    """Records and gaps of an archive, whether its parts are plain or gzipped.
+
+    Offsets of gzipped records are those of their compressed members.
+    """
     at = 0
     while at < len(data):
-        unzip, after, content = zlib.decompressobj(31), at, bytearray()
         try:
-            while not unzip.eof:
-                if after >= len(data):
-                    raise zlib.error("unfinished member")
-                content += unzip.decompress(data[after:after + INFLATE_BYTES])
-                after += INFLATE_BYTES
-        except zlib.error as problem:
-            after = data.find(_MEMBER, at + 1)
-            after = len(data) if after < 0 else after
+            if data.startswith(_MEMBER, at):
+                content, after = _unzip(data, at)
+                for record in read_records(content):
+                    yield record._replace(offset=at, n_bytes=after - at)
+                at = after
+            else:
+                record, at = _parse(data, at)
+                yield record
+        except (ValueError, zlib.error) as problem:
+            found = _BEGIN.search(data, at + 1)
+            after = found.start() if found else len(data)
             yield Record(at, after - at, str(problem), {}, None)
             at = after
-            continue
-        after = min(after, len(data)) - len(unzip.unused_data)
-        for record in read_records(bytes(content)):
-            yield record._replace(offset=at, n_bytes=after - at)
-        at = after
 
 
 def _salvage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +165,7 @@ def _salvage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
             data, rows = content.as_py(), []
-            for r in read_members(data) if data.startswith(_MEMBER) else read_records(data):
+            for r in read_archive(data):
                 digest = r.headers.get("warc-payload-digest", "").removeprefix("sha256:") or None
                 rows.append(
                     (path, r.offset, r.n_bytes, r.problem, r.headers.get("warc-record-id"), r.headers.get("warc-type"),

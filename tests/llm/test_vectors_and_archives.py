@@ -107,7 +107,12 @@ def test_damaged_archives_are_salvaged():
     assert sum(r.n_bytes for r in found) == len(damaged)
     members = [gzip.compress(r) for r in good]
     zipped = members[0] + members[1][:-12] + members[2] + members[3]
-    found = list(web_archives.read_members(zipped))
+    found = list(web_archives.read_archive(zipped))
     assert [r.payload for r in found if r.problem is None] == [b"one", b"three", b"four"]
     assert sum(r.n_bytes for r in found) == len(zipped)
     assert list(web_archives.read_records(b"")) == []
+    for first in (b"\0\0\0" + members[0][3:], good[0][5:]):
+        mixed = first + members[1] + good[2] + members[3]
+        found = list(web_archives.read_archive(mixed))
+        assert [r.payload for r in found if r.problem is None] == [b"two", b"three", b"four"]
+        assert sum(r.n_bytes for r in found) == len(mixed)
