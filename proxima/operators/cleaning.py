@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.text import fits_int32, is_decimal, parse_decimal, parse_int32, round_half_away
 from proxima.functions.xml import flatten_locations
-from proxima.settings import FACILITY_COLUMNS, NULL_TOKENS, POSTAL_PROVINCE, SALES_AREA_TEXT
+from proxima.settings import FACILITY_COLUMNS, NULL_TOKENS, POSTAL_PROVINCE, SALES_AREA_TEXT, SURPLUS
 
 SALES_FIELDS = ("address", "area_name", "price", "lat", "lng")
 POSTAL_FIELDS = ("postal_code", "city", "province_abbr", "time_zone", "latitude", "longitude")
@@ -30,6 +30,23 @@ def _present(c: str) -> F.Column:
     return F.col(c).isNotNull() & ~F.col(c).isin(*NULL_TOKENS)
 
 
+def _fields_fit(rows: DataFrame) -> F.Column:
+    """False for a record with surplus fields: its values may have moved to the wrong columns."""
+    return F.col(SURPLUS).isNull() if SURPLUS in rows.columns else F.lit(True)
+
+
+def _checked(rows: DataFrame, complete: F.Column, reason: F.Column, raw_value: F.Column) -> DataFrame:
+    """Adds ``status``, ``reason`` and ``raw_value``; surplus fields are a reason of their own."""
+    status = F.when(~complete, F.lit("incomplete")).when(reason.isNotNull(), F.lit("invalid")).otherwise(F.lit("valid"))
+    reason, raw_value = F.when(complete, reason), F.when(complete & reason.isNotNull(), raw_value)
+    if SURPLUS in rows.columns:
+        fit = _fields_fit(rows)
+        status = F.when(fit, status).otherwise("invalid")
+        reason = F.when(fit, reason).otherwise("surplus_fields")
+        raw_value = F.when(fit, raw_value).otherwise(F.array_join(SURPLUS, ","))
+    return rows.select(*rows.columns, status.alias("status"), reason.alias("reason"), raw_value.alias("raw_value"))
+
+
 def _sales_rules() -> dict[str, F.Column]:
     """The sales rules as boolean columns over the raw text fields.
 
@@ -49,7 +66,7 @@ def _sales_rules() -> dict[str, F.Column]:
 def sales_valid(rows: DataFrame) -> DataFrame:
     """Raw sales rows that are complete and type, with their 64-bit values."""
     r = _sales_rules()
-    return rows.where(r["complete"] & r["price_ok"] & r["price_fits"] & r["point_ok"]).select(
+    return rows.where(_fields_fit(rows) & r["complete"] & r["price_ok"] & r["price_fits"] & r["point_ok"]).select(
         *rows.columns,
         parse_decimal(F.col("price")).alias("price_value"),
         round_half_away(parse_decimal(F.col("price"))).alias("price_rounded"),
@@ -60,8 +77,8 @@ def sales_valid(rows: DataFrame) -> DataFrame:
 
 def sales_checked(rows: DataFrame) -> DataFrame:
     """Raw sales rows with a ``status`` (``incomplete``, ``invalid`` or ``valid``),
-    the ``reason`` of an invalid row (``bad_price``, ``price_out_of_range`` or
-    ``bad_coordinate``) and ``raw_value``, the text of its first offending field."""
+    the ``reason`` of an invalid row (``bad_price``, ``price_out_of_range``,
+    ``bad_coordinate`` or ``surplus_fields``) and ``raw_value``, the text of its first offending field."""
     r = _sales_rules()
     reason = (
         F.when(~r["price_ok"], F.lit("bad_price"))
@@ -73,12 +90,7 @@ def sales_checked(rows: DataFrame) -> DataFrame:
         .when(~is_decimal(F.col("lat")), F.col("lat"))
         .otherwise(F.col("lng"))
     )
-    return rows.select(
-        *rows.columns,
-        F.when(~r["complete"], F.lit("incomplete")).when(reason.isNotNull(), F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
-        F.when(r["complete"], reason).alias("reason"),
-        F.when(r["complete"] & reason.isNotNull(), raw_value).alias("raw_value"),
-    )
+    return _checked(rows, r["complete"], reason, raw_value)
 
 
 def dedupe_sales(valid: DataFrame) -> DataFrame:
@@ -132,12 +144,7 @@ def postal_checked(rows: DataFrame) -> DataFrame:
     raw_value = F.when(~r["zone_ok"], F.col("time_zone")).when(
         ~is_decimal(F.col("latitude")), F.col("latitude")
     ).otherwise(F.col("longitude"))
-    return rows.select(
-        *rows.columns,
-        F.when(~r["complete"], F.lit("incomplete")).when(reason.isNotNull(), F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
-        F.when(r["complete"], reason).alias("reason"),
-        F.when(r["complete"] & reason.isNotNull(), raw_value).alias("raw_value"),
-    )
+    return _checked(rows, r["complete"], reason, raw_value)
 
 
 def clean_postal(rows: DataFrame, province: str = POSTAL_PROVINCE) -> DataFrame:
@@ -146,7 +153,7 @@ def clean_postal(rows: DataFrame, province: str = POSTAL_PROVINCE) -> DataFrame:
     Codes keep their case and blanks; coordinates are narrowed to 32-bit floats.
     """
     r = _postal_rules()
-    return rows.where(r["complete"] & r["zone_ok"] & r["point_ok"] & (F.col("province_abbr") == province)).select(
+    return rows.where(_fields_fit(rows) & r["complete"] & r["zone_ok"] & r["point_ok"] & (F.col("province_abbr") == province)).select(
         "postal_code",
         "city",
         "province_abbr",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxima.functions.xml import parse_location
-from proxima.settings import FACILITIES_DATASET, FACILITY_FIELDS
+from proxima.settings import FACILITIES_DATASET, FACILITY_FIELDS, SURPLUS
 from proxima.sources.files import csv_file_rows, landed_files, xml_elements, zip_member_rows
 
 
@@ -26,12 +26,12 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
 def land_archives(spark: SparkSession, folder: str, landings: DataFrame, dataset: str,
                   names: list[str], snapshot_path: str) -> DataFrame:
     """Read the named CSV member of every landed zip of ``dataset`` and keep its
-    raw rows as a snapshot: landing_id, line_no, the fields as text, extract_tag."""
+    raw rows as a snapshot: landing_id, line_no, the fields as text, surplus (fields beyond them), extract_tag."""
     meta = landings.where(F.col("dataset") == dataset).select("landing_id", "member_name", "extract_tag")
     files = landed_files(spark, folder, "*.zip").join(meta, "landing_id")
     rows = zip_member_rows(files, names).join(meta.select("landing_id", "extract_tag"), "landing_id")
-    snap = write_snapshot(rows.select("landing_id", "line_no", *names, "extract_tag"), snapshot_path)
-    return snap.select("landing_id", "line_no", *names, "extract_tag")
+    snap = write_snapshot(rows.select("landing_id", "line_no", *names, SURPLUS, "extract_tag"), snapshot_path)
+    return snap.select("landing_id", "line_no", *names, SURPLUS, "extract_tag")
 
 
 def land_documents(spark: SparkSession, folder: str, landings: DataFrame, snapshot_path: str,

@@ -97,3 +97,6 @@ FACILITY_COLUMNS = (
 def category_prefix(category: str) -> str:
     """Column prefix for a category: 'Outdoor Pool' -> 'outdoor_pool'."""
     return "_".join(category.lower().split())
+
+#: Column of landed CSV rows with the fields that a record has beyond the named ones.
+SURPLUS = "surplus"

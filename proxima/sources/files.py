@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from proxima.functions.text import null_if_token
 from proxima.session import ship_library
+from proxima.settings import SURPLUS
 
 # Rows handed to Spark per Arrow batch while a file is parsed.
 BATCH_ROWS = 10_000
@@ -30,8 +31,8 @@ BATCH_ROWS = 10_000
 def _csv_rows(text: io.TextIOBase, width: int):
     """(line_no, fields) for each data record; the header is line 1.
 
-    Empty fields are None, short records are padded with None and long ones
-    are cut to ``width``.
+    Empty fields are None and short records are padded with None.  One more
+    field lists what a long record has beyond ``width``; it is None for others.
     """
     reader = csv.reader(text)
     next(reader, None)
@@ -39,6 +40,7 @@ def _csv_rows(text: io.TextIOBase, width: int):
     for record in reader:
         fields = [f if f != "" else None for f in record[:width]]
         fields += [None] * (width - len(fields))
+        fields.append(record[width:] or None)
         yield start, fields
         start = reader.line_num + 1
 
@@ -55,7 +57,7 @@ def _batches(rows, key_columns: dict, names: list[str]) -> Iterator[pd.DataFrame
 
 
 def _frame(chunk, key_columns: dict, names: list[str]) -> pd.DataFrame:
-    df = pd.DataFrame(chunk, columns=["line_no", *names], dtype=object)
+    df = pd.DataFrame(chunk, columns=["line_no", *names, SURPLUS], dtype=object)
     df["line_no"] = df["line_no"].astype("int64")
     for k, v in key_columns.items():
         df[k] = v
@@ -67,6 +69,7 @@ def _text_schema(keys: list[tuple[str, T.DataType]], names: list[str]) -> T.Stru
         [T.StructField(k, t) for k, t in keys]
         + [T.StructField("line_no", T.LongType())]
         + [T.StructField(n, T.StringType()) for n in names]
+        + [T.StructField(SURPLUS, T.ArrayType(T.StringType()))]
     )
 
 
@@ -77,7 +80,8 @@ def zip_member_rows(files: DataFrame, names: list[str]) -> DataFrame:
     archive bytes, from the binary-file source).  Other members are ignored;
     an archive without its member fails the job.  A landing with no member
     name reads the archive's only CSV member, and fails if there is not
-    exactly one.
+    exactly one.  ``surplus`` lists the fields that a long record has beyond
+    ``names``.
     """
     ship_library(files.sparkSession)
     schema = _text_schema([("landing_id", T.LongType())], names)
@@ -106,6 +110,7 @@ def csv_file_rows(spark: SparkSession, folder: str, names: list[str], tokens_as_
 
     Quoting is undone (a doubled quote is one quote), empty fields and, by
     default, missing-value tokens are null, and short records are padded.
+    ``surplus`` lists the fields that a long record has beyond ``names``.
     """
     ship_library(spark)
     schema = _text_schema([("file_name", T.StringType())], names)
@@ -122,7 +127,7 @@ def csv_file_rows(spark: SparkSession, folder: str, names: list[str], tokens_as_
 
     rows = files.mapInPandas(parse, schema)
     if tokens_as_null:
-        rows = rows.select("file_name", "line_no", *[null_if_token(F.col(n)).alias(n) for n in names])
+        rows = rows.select("file_name", "line_no", *[null_if_token(F.col(n)).alias(n) for n in names], SURPLUS)
     return rows
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from proxima.operators.cleaning import clean_facilities, clean_sales, flatten_facilities, quarantined_sales
+from proxima.plans.landing_jobs import scan_csv_folder
+from proxima.settings import SALES_RAW_COLUMNS
 
 SALES_COLS = "landing_id long, line_no long, extract_tag string, row_label string, address string, area_name string, price string, lat string, lng string"
 TAG = "20260104T000000"
@@ -43,3 +45,16 @@ def test_facilities_keep_first_complete_occurrence(spark):
     assert flat.count() == 2
     kept = clean_facilities(flat).collect()
     assert [(r.facility_id, r.facility_type, r.location_name, r.postal_code) for r in kept] == [("04", "Rink", "Beta & Co", "NA")]
+
+
+def test_records_with_surplus_fields_are_quarantined(spark, tmp_path):
+    """The second record has an unquoted comma, put there on purpose, that moves its price."""
+    (tmp_path / "sales.csv").write_text(
+        "n,address,area,price,lat,lng\n"
+        '0,"1 A St Toronto, ON",West,699000,43.5,-79.5\n'
+        "1,2 B St Toronto, 5,700000,43.6,-79.6,-79.7\n"
+    )
+    rows = scan_csv_folder(spark, str(tmp_path), list(SALES_RAW_COLUMNS)).selectExpr("*", "1L as landing_id", f"'{TAG}' as extract_tag")
+    assert [r.surplus for r in rows.orderBy("line_no").collect()] == [None, ["-79.7"]]
+    assert [r.property_address for r in clean_sales(rows).collect()] == ["1 A St Toronto, ON"]
+    assert [(r.line_no, r.reason, r.raw_value) for r in quarantined_sales(rows).collect()] == [(3, "surplus_fields", "-79.7")]
