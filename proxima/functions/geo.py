@@ -101,9 +101,11 @@ class Grid:
         return F.pmod(F.floor((nlon + 180.0) / width).cast("int"), n_cells)
 
     def add_cell(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
-        """Adds the cell of each point as ``_band`` and ``_cell``.
+        """Adds the cell of each point as ``_band`` and ``_cell``, both -1 without coordinates.
 
-        Every step is a column of its own, so that no step is computed twice.
+        Every step is a column of its own, so that no step is computed twice.  The
+        results are never null: a join would otherwise test them for null before
+        these steps, on one expression that repeats each step many times over.
         """
         nlat, nlon = normalised_lat_lon(F.col(lat), F.col(lon))
         return (
@@ -111,6 +113,7 @@ class Grid:
             .withColumn("_band", self.band_of(F.col("_nlat")))
             .withColumn("_cells", self.cells_in_band(F.col("_band")))
             .withColumn("_cell", self.cell_of(F.col("_nlon"), F.col("_cells")))
+            .withColumns({c: F.coalesce(c, F.lit(-1)) for c in ("_band", "_cell")})
             .drop("_nlat", "_nlon", "_cells")
         )
 

@@ -5,11 +5,12 @@ followed by the exact distance test.
 
 The nearest-site searches take two passes, whatever the size of the tables.
 The first bounds how far each point has to look: sites are laid on grids of
-growing cell size, every cell keeps a few of them, and one probe for each group
-of neighbouring points measures those around it.  The k-th distance that it
-finds, plus the way to it, bounds the k-th distance of every point of its group.
-The second pass joins each point once, on the smallest grid that covers its
-bound, so a point meets few sites in a dense city and in open country alike.
+growing cell size, every cell keeps a few of those inside it, and one probe for
+each group of neighbouring points measures those of the smallest cell that holds
+enough.  The k-th distance that it finds, plus the way to it, bounds the k-th
+distance of every point of its group.  The second pass joins each point once, on
+the smallest grid that covers its bound, so a point meets few sites in a dense city
+and in open country alike.  Sites are only copied to cells that hold a point.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.geo import Grid, haversine_km
 from proxima.session import materialise
+from proxima.sources.raw import spread
 
 # Radii, in km, of the grids that searches use.  The last one spans the sphere.
 SEARCH_RADII = tuple(0.125 * 3.0**i for i in range(12))
@@ -61,18 +63,18 @@ def _with_cell(points: DataFrame) -> DataFrame:
     return Grid(F.col("_radius")).add_cell(points, "point_lat", "point_lon")
 
 
-def _sites_by_cell(sites: DataFrame) -> DataFrame:
-    """Every site in each cell around it, on every search grid."""
-    on_each_grid = sites.withColumn("_radius", F.explode(F.array(*[F.lit(r) for r in SEARCH_RADII])))
-    return materialise(Grid(F.col("_radius")).add_cells_around(on_each_grid, "site_lat", "site_lon"), "site-cells")
+def _on_grids(rows: DataFrame, radii) -> DataFrame:
+    """Repeats every row for each of the given grids."""
+    return rows.withColumn("_radius", F.explode(F.array(*[F.lit(r) for r in radii])))
 
 
-def _bounded(points: DataFrame, site_cells: DataFrame, names: list[str], k: int, on: list[str]) -> DataFrame:
+def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on: list[str]) -> DataFrame:
     """Adds ``_bound``: no less than the distance to the k-th site with its own ``names``.
 
     It is null where fewer than ``k`` such sites exist.
     """
-    distinct = site_cells.groupBy(*_CELL, *on, *names).agg(F.min(F.struct("site_lat", "site_lon")).alias("_site"))
+    placed = Grid(F.col("_radius")).add_cell(_on_grids(sites, SEARCH_RADII), "site_lat", "site_lon")
+    distinct = placed.groupBy(*_CELL, *on, *names).agg(F.min(F.struct("site_lat", "site_lon")).alias("_site"))
     order = Window.partitionBy(*_CELL, *on).orderBy(F.xxhash64(*names), *names)
     kept = materialise(
         distinct.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= KEPT_PER_CELL * k)
@@ -80,17 +82,15 @@ def _bounded(points: DataFrame, site_cells: DataFrame, names: list[str], k: int,
         "kept-sites",
     )
     group_cell = ["_group_band", "_group_cell"]
-    points = materialise(
+    points = spread(materialise(
         Grid(PROBE_CELL_KM).add_cell(points, "point_lat", "point_lon")
         .withColumnsRenamed({"_band": "_group_band", "_cell": "_group_cell"}),
         "points",
-    )
+    ))
     # Any place serves as a probe, as the way to it is added to what it finds.
     probe = [*group_cell, *on, "probe_lat", "probe_lon"]
     probes = points.groupBy(*group_cell, *on).agg(F.min("point_lat").alias("probe_lat"), F.min("point_lon").alias("probe_lon"))
-    looks = Grid(F.col("_radius")).add_cell(
-        probes.withColumn("_radius", F.explode(F.array(*[F.lit(r) for r in SEARCH_RADII]))), "probe_lat", "probe_lon"
-    )
+    looks = Grid(F.col("_radius")).add_cell(_on_grids(probes, SEARCH_RADII), "probe_lat", "probe_lon")
     smallest = looks.join(kept.select(*_CELL, *on, (F.size("_sites") >= k).alias("_enough")), [*_CELL, *on]).groupBy(*probe).agg(
         F.coalesce(F.min(F.when(F.col("_enough"), F.col("_radius"))), F.lit(SEARCH_RADII[-1])).alias("_radius")
     )
@@ -108,18 +108,18 @@ def _bounded(points: DataFrame, site_cells: DataFrame, names: list[str], k: int,
     )
 
 
-def _pairs_within_bound(points: DataFrame, site_cells: DataFrame, on: list[str]) -> DataFrame:
+def pairs_within_bound(points: DataFrame, sites: DataFrame, on: list[str]) -> DataFrame:
     """Every point with the sites no farther than its ``_bound`` (null: all sites).
 
-    A cell's points are dealt over several keys, and its sites are copied to
-    those keys that hold any point.
+    A cell's points are dealt over several keys, and sites are copied to those
+    cells and keys that hold any point.
     """
-    covering = F.array_min(F.filter(F.array(*[F.lit(r) for r in SEARCH_RADII]), lambda r: r >= F.col("_bound")))
+    covering = F.coalesce(*[F.when(F.col("_bound") <= r, F.lit(r)) for r in SEARCH_RADII], F.lit(SEARCH_RADII[-1]))
     salt = F.pmod(F.xxhash64("point_lat", "point_lon"), F.lit(SALTS)).alias("_salt")
-    keyed = materialise(
-        _with_cell(points.withColumn("_radius", F.coalesce(covering, F.lit(SEARCH_RADII[-1])))).select("*", salt), "bounded-points"
-    )
-    copies = site_cells.join(keyed.select(*_CELL, *on, "_salt").distinct(), [*_CELL, *on])
+    keyed = spread(materialise(_with_cell(points.withColumn("_radius", covering)).select("*", salt), "bounded-points"))
+    used = [r["_radius"] for r in keyed.select("_radius").distinct().collect()]  # no more than there are grids
+    around = Grid(F.col("_radius")).add_cells_around(_on_grids(sites, used or SEARCH_RADII[:1]), "site_lat", "site_lon")
+    copies = around.join(keyed.select(*_CELL, *on, "_salt").distinct(), [*_CELL, *on])
     d = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("site_lat"), F.col("site_lon"))
     return (
         keyed.join(copies, [*_CELL, *on, "_salt"])
@@ -139,9 +139,9 @@ def closest_per_category(points: DataFrame, sites: DataFrame) -> DataFrame:
     """
     keys = ["point_lat", "point_lon", "category"]
     places = sites.select("category", "site_lat", "site_lon").dropna().distinct()
-    site_cells = _sites_by_cell(places)
-    bounded = _bounded(points.select(*keys), site_cells, ["site_lat", "site_lon"], 1, ["category"])
-    return _pairs_within_bound(bounded, site_cells, ["category"]).groupBy(*keys).agg(F.min("distance_km").alias("min_km"))
+    places = materialise(places, "places")
+    bounded = _bounded(points.select(*keys), places, ["site_lat", "site_lon"], 1, ["category"])
+    return pairs_within_bound(bounded, places, ["category"]).groupBy(*keys).agg(F.min("distance_km").alias("min_km"))
 
 
 def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], keep: list[str],
@@ -158,10 +158,10 @@ def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], ke
     """
     on = list(on)
     names = [c for c in keep if c in sites.columns and c not in on]
-    site_cells = _sites_by_cell(sites.dropna(subset=["site_lat", "site_lon"]))
-    bounded = _bounded(points, site_cells, names, k, on)
+    places = materialise(sites.dropna(subset=["site_lat", "site_lon"]), "places")
+    bounded = _bounded(points, places, names, k, on)
     nearest = F.min("_bound").over(Window.partitionBy(*group))
-    pairs = _pairs_within_bound(bounded.withColumn("_bound", nearest), site_cells, on)
+    pairs = pairs_within_bound(bounded.withColumn("_bound", nearest), places, on)
     # Identical candidates (the same tuple reached from two points of a
     # group) share a dense rank, so ranking needs no separate distinct
     # pass; the rank filter is applied before and after the shuffle.
@@ -169,3 +169,24 @@ def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], ke
     return pairs.select(*keep, "distance_km").withColumn(
         "rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(*ordering))
     ).where(F.col("rank") <= k).distinct()
+
+
+def nearest_names(points: DataFrame, sites: DataFrame, name: str, k: int, digits: int = 6) -> DataFrame:
+    """The ``k`` names closest to every point; a name with several places counts once, at its closest.
+
+    ``points`` holds distinct ``point_lat`` and ``point_lon``, ``sites`` holds ``name``,
+    ``site_lat`` and ``site_lon``, all without null coordinates.  Names rank by their
+    distance rounded to ``digits`` decimals, then by the name itself.  Returns
+    ``point_lat``, ``point_lon``, ``name``, ``distance_km`` and ``rank`` (from 1).
+
+    Of the names at one place only the first ``k`` can be among the results, as each
+    of them is at least as close as the rest, so a crowded place costs no more.
+    """
+    point, place = ["point_lat", "point_lon"], ["site_lat", "site_lon"]
+    crowd = Window.partitionBy(*place).orderBy(name)
+    first = sites.select(name, *place).distinct().withColumn("_n", F.row_number().over(crowd)).where(F.col("_n") <= k)
+    places = materialise(first.drop("_n"), "places")
+    pairs = pairs_within_bound(_bounded(points.select(*point), places, [name], k, []), places, [])
+    closest = pairs.groupBy(*point, name).agg(F.min("distance_km").alias("distance_km"))
+    order = Window.partitionBy(*point).orderBy(F.round("distance_km", digits), name)
+    return closest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
