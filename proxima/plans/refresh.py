@@ -7,8 +7,14 @@ any step is finished by running again from that step, or from the start.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from proxima.operators.features import address_features, count_view, geocode, pairs_within, tuples_of_pairs
 from proxima.plans.feature_jobs import FEATURE_TABLE, features_of_sales
@@ -23,11 +29,66 @@ from proxima.plans.load_jobs import (
 from proxima.plans.sources import RawTables
 from proxima.plans.tables import Lake
 from proxima.settings import NEARBY_KM
+from proxima.sources.raw import rows_of_landings
 
 NEAR_PAIRS_TABLE = "stg_recreation_proximities"
 ADDRESS_TABLE = "dwh_address_features"
 STEPS = ("load_sales", "load_postal", "load_facilities", "publish_views", "build_pairs", "build_features")
 
+# Raw rows of all landings, by run tag.
+RAW_SALES, RAW_POSTAL, RAW_LOCATIONS = "raw_property_sales", "raw_postal_locations", "raw_recreation_facilities"
+
+# What a logged refresh does: the actions of each step, and the table whose rows count as written.
+LOGGED_STEPS = {
+    "ingest_property_sales": (("ingest_sales",), RAW_SALES),
+    "ingest_postal_locations": (("ingest_postal",), RAW_POSTAL),
+    "ingest_recreation_facilities": (("ingest_facilities",), RAW_LOCATIONS),
+    "load_property_sales": (("load_sales",), SALES_TABLE),
+    "load_postal_locations": (("load_postal",), POSTAL_TABLE),
+    "load_recreation_facilities": (("load_facilities",), FACILITIES_TABLE),
+    "transform_stg_tables": (("publish_views", "build_pairs"), NEAR_PAIRS_TABLE),
+    "transform_dwh_tables": (("build_features",), FEATURE_TABLE),
+}
+
+
+class RunLog:
+    """The steps of every refresh of a lake, in a table that is only ever added to."""
+
+    TABLE = "refresh_run_log"
+    SCHEMA = T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+    ])
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.run_id = uuid.uuid4().hex
+        lake.declare(self.TABLE, self.SCHEMA, partitioned=False)
+
+    @contextmanager
+    def step(self, name: str, table: str) -> Iterator[None]:
+        """Logs one step, a failed one before its error goes on.
+
+        Rows are those that the step's write of ``table`` reported, none if it
+        didn't get that far.
+        """
+        self.lake.rows_written.pop(table, None)
+        started, outcome = datetime.now(timezone.utc), "failed"
+        try:
+            yield
+            outcome = "success"
+        finally:
+            row = (self.run_id, name, started, datetime.now(timezone.utc), self.lake.rows_written.get(table, 0), outcome)
+            self.lake.append(self.TABLE, self.lake.spark.createDataFrame([row], self.SCHEMA).coalesce(1))
+
+    def steps(self) -> DataFrame:
+        """The steps of this run."""
+        return self.lake.read(self.TABLE).where(F.col("run_id") == self.run_id).drop("run_id")
+
 
 class StoppedAfter(RuntimeError):
     """Raised when a refresh is asked to stop after a step."""
@@ -42,6 +103,22 @@ class Refresh:
         self.raw = raw
         self.radius_km = radius_km
 
+    def _ingest(self, table: str, rows: DataFrame) -> None:
+        raw = rows_of_landings(rows, self.raw.landings)
+        raw = raw.select(*[c for c in raw.columns if c != "extract_tag"], "extract_tag")
+        self.lake.declare(table, raw.schema)
+        self.lake.replace_batches(table, raw, [])
+
+    def ingest_sales(self) -> None:
+        """Keep the raw rows of every sales landing, superseded ones included."""
+        self._ingest(RAW_SALES, self.raw.sale_rows)
+
+    def ingest_postal(self) -> None:
+        self._ingest(RAW_POSTAL, self.raw.postal_rows)
+
+    def ingest_facilities(self) -> None:
+        self._ingest(RAW_LOCATIONS, self.raw.facility_locations)
+
     def load_sales(self) -> None:
         store_sales(self.lake, self.raw)
 
@@ -83,6 +160,20 @@ class Refresh:
                 raise StoppedAfter(step)
         return self.lake.read(FEATURE_TABLE)
 
+    def run_logged(self) -> RunLog:
+        """Run the whole refresh and log its steps."""
+        log = RunLog(self.lake)
+        for step, (actions, table) in LOGGED_STEPS.items():
+            with log.step(step, table):
+                for action in actions:
+                    getattr(self, action)()
+        return log
+
+
+def refresh_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The steps of one whole refresh: when each ran, the rows it stored and how it ended."""
+    return Refresh(spark, Lake.fresh(spark), RawTables.read(spark, sf_dir)).run_logged().steps()
+
 
 def refresh_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole refresh: load three source tables, publish views, build the

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from proxima.session import scratch_path
+from proxima.session import discard, scratch_path, write_folder
 
 TAG_PATTERN = re.compile(r"^[0-9]{8}T[0-9]{6}$")
 
@@ -68,6 +68,9 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Rows that the last replacement of each table wrote.
+        self.rows_written: dict[str, int] = {}
+        self._versions: dict[str, list[str]] = {}
         self.database = "lake_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
 
@@ -123,7 +126,7 @@ class Lake:
         """
         cols = self.columns(table)
         seen = Observation(f"tags_{table}")
-        observed = df.select(*cols).observe(seen, F.collect_set("extract_tag").alias("tags"))
+        observed = df.select(*cols).observe(seen, F.collect_set("extract_tag").alias("tags"), F.count("*").alias("rows"))
         conf = self.spark.conf
         before = conf.get("spark.sql.sources.partitionOverwriteMode")
         conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -132,6 +135,7 @@ class Lake:
         finally:
             conf.set("spark.sql.sources.partitionOverwriteMode", before)
         written = set(seen.get.get("tags") or [])
+        self.rows_written[table] = seen.get.get("rows", 0)
         for tag in tags:
             if tag not in written:
                 self.clear_batch(table, tag)
@@ -141,16 +145,28 @@ class Lake:
 
         The rows go to a new folder and the table then points there, so a write
         that fails leaves the old rows in place, and ``df`` may read the table.
+        Queries that still read the version before the last one keep working; older
+        versions that this lake object wrote are removed after the switch.
         """
         folder = f"{self.path(table)}-{uuid.uuid4().hex[:12]}"
         if self.exists(table):
             df = df.select(*self.columns(table))
-        df.write.parquet(folder)
+        seen = Observation(f"rows_{table}")
+        write_folder(df.observe(seen, F.count("*").alias("rows")), folder)
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
             self.spark.catalog.refreshTable(self.name(table))
         else:
             self.spark.catalog.createTable(self.name(table), path=folder, source="parquet", schema=df.schema)
+        self.rows_written[table] = seen.get.get("rows", 0)
+        versions = self._versions.setdefault(table, [])
+        versions.append(folder)
+        while len(versions) > 2:
+            discard(self.spark, versions.pop(0))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a declared table; those already there stay."""
+        df.select(*self.columns(table)).write.insertInto(self.name(table))
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))

@@ -43,6 +43,12 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(write_scratch(df, name))
 
 
+def write_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder, which ``discard`` may remove later."""
+    df.write.mode("error").parquet(path)
+    _WRITTEN.add(path)
+
+
 def write_scratch(df: DataFrame, name: str = "stage") -> str:
     """Write ``df`` to a new folder under the shared folder and return its path.
 
@@ -50,7 +56,7 @@ def write_scratch(df: DataFrame, name: str = "stage") -> str:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    _SCRATCH.add(path)
+    _WRITTEN.add(path)
     df.write.parquet(path)
     files, target = _file_system(spark, path)
     files.deleteOnExit(target)
@@ -58,15 +64,15 @@ def write_scratch(df: DataFrame, name: str = "stage") -> str:
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``write_scratch`` made in this process."""
-    if path not in _SCRATCH:
-        raise ValueError(f"not a scratch folder of this process: {path}")
+    """Remove a folder that ``write_scratch`` or ``write_folder`` made in this process."""
+    if path not in _WRITTEN:
+        raise ValueError(f"not a folder that this process wrote: {path}")
     files, target = _file_system(spark, path)
     files.delete(target, True)
-    _SCRATCH.discard(path)
+    _WRITTEN.discard(path)
 
 
-_SCRATCH: set[str] = set()
+_WRITTEN: set[str] = set()
 
 
 def _file_system(spark: SparkSession, path: str):
