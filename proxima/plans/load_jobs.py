@@ -6,7 +6,9 @@ under the session's shared folder, then returns the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxima.operators.cleaning import (
@@ -43,16 +45,19 @@ def landing_tags(landings: DataFrame, dataset: str) -> list[str]:
     return sorted(r.extract_tag for r in rows)
 
 
+def _of_tags(landings: DataFrame, dataset: str, tags: list[str] | None) -> tuple[DataFrame, list[str]]:
+    """The landings of some run tags (None: all of them) and these tags."""
+    if tags is None:
+        return landings, landing_tags(landings, dataset)
+    return landings.where(F.col("extract_tag").isin(*tags)), tags
+
+
 def store_sales(lake: Lake, raw: RawTables, as_of=None, tags: list[str] | None = None) -> DataFrame:
     """Clean current sales landings into the sales table, replacing each tag's batch.
 
     Untyped rows go to the quarantine table with their reason.
     """
-    current = current_landings(raw.landings, SALES_DATASET, as_of)
-    if tags is None:
-        tags = landing_tags(current, SALES_DATASET)
-    else:
-        current = current.where(F.col("extract_tag").isin(*tags))
+    current, tags = _of_tags(current_landings(raw.landings, SALES_DATASET, as_of), SALES_DATASET, tags)
     rows = rows_of_landings(raw.sale_rows, current)
     lake.declare(SALES_TABLE, SALES_SCHEMA)
     lake.declare(SALES_QUARANTINE, QUARANTINE_SCHEMA)
@@ -62,10 +67,9 @@ def store_sales(lake: Lake, raw: RawTables, as_of=None, tags: list[str] | None =
     return lake.read(SALES_TABLE)
 
 
-def store_postal(lake: Lake, raw: RawTables, as_of=None) -> DataFrame:
+def store_postal(lake: Lake, raw: RawTables, as_of=None, tags: list[str] | None = None) -> DataFrame:
     """Clean current postal landings into the postal table, one batch per tag."""
-    current = current_landings(raw.landings, POSTAL_DATASET, as_of)
-    tags = landing_tags(current, POSTAL_DATASET)
+    current, tags = _of_tags(current_landings(raw.landings, POSTAL_DATASET, as_of), POSTAL_DATASET, tags)
     rows = rows_of_landings(raw.postal_rows, current)
     lake.declare(POSTAL_TABLE, POSTAL_SCHEMA)
     lake.declare(POSTAL_QUARANTINE, QUARANTINE_SCHEMA)
@@ -75,10 +79,9 @@ def store_postal(lake: Lake, raw: RawTables, as_of=None) -> DataFrame:
     return lake.read(POSTAL_TABLE)
 
 
-def store_facilities(lake: Lake, raw: RawTables, as_of=None) -> DataFrame:
+def store_facilities(lake: Lake, raw: RawTables, as_of=None, tags: list[str] | None = None) -> DataFrame:
     """Flatten and clean current facility documents, one batch per tag."""
-    current = current_landings(raw.landings, FACILITIES_DATASET, as_of)
-    tags = landing_tags(current, FACILITIES_DATASET)
+    current, tags = _of_tags(current_landings(raw.landings, FACILITIES_DATASET, as_of), FACILITIES_DATASET, tags)
     rows = rows_of_landings(raw.facility_locations, current)
     lake.declare(FACILITIES_TABLE, FACILITIES_SCHEMA)
     lake.replace_batches(FACILITIES_TABLE, clean_facilities(flatten_facilities(rows)), tags)
@@ -154,28 +157,45 @@ def replay_raw_snapshot(spark: SparkSession, sf_dir: str, dataset: str = SALES_D
     return snap.select("landing_id", "line_no", "row_label", "address", "area_name", "price", "lat", "lng")
 
 
+def replay_landings(lake: Lake, raw: RawTables) -> dict[str, DataFrame]:
+    """Apply every landing, superseded ones included, to the three source tables.
+
+    A landing replaces what its file contributed to its tag before, so landings of
+    one file are applied one after the other in landing order.  Different files
+    don't touch each other: all first landings are applied together, then all
+    second ones, and so on.  Each pass only rebuilds the tags that it concerns.
+    """
+    order = Window.partitionBy("dataset", "extract_tag", "file_name").orderBy("landed_at", "landing_id")
+    numbered = raw.landings.withColumn("_nth", F.row_number().over(order))
+    stores = {SALES_DATASET: store_sales, POSTAL_DATASET: store_postal, FACILITIES_DATASET: store_facilities}
+    stored = {}
+    for nth in range(1, (numbered.agg(F.max("_nth")).first()[0] or 1) + 1):
+        so_far = replace(raw, landings=numbered.where(F.col("_nth") <= nth).drop("_nth"))
+        for dataset, store in stores.items():
+            tags = landing_tags(numbered.where(F.col("_nth") == nth), dataset)
+            if tags or nth == 1:
+                stored[dataset] = store(lake, so_far, tags=tags)
+    return stored
+
+
 def backfill_all_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay every landing in landing order; report what each tag then holds.
 
-    Each landing replaces its (tag, file name) contribution, so after all of
-    them every file is represented by its latest landing (by landing time,
-    then id) -- exactly the current landings -- and a tag landed late changes
-    only its own batch.  The three load jobs apply that end state in one pass
-    per dataset instead of one write per landing; an empty current landing
-    leaves its batch empty.
+    A tag whose last landing is empty ends without rows, and a tag that landed after
+    newer ones changes only its own batch.
     """
     raw = RawTables.read(spark, sf_dir)
-    lake = Lake.fresh(spark)
-    stored = {
-        SALES_DATASET: store_sales(lake, raw),
-        POSTAL_DATASET: store_postal(lake, raw),
-        FACILITIES_DATASET: store_facilities(lake, raw),
-    }
+    stored = replay_landings(Lake.fresh(spark), raw)
+    return stored_rows(raw.landings, stored)
+
+
+def stored_rows(landings: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Rows that each landed run tag holds in its dataset's source table, 0 if none."""
     counts = None
     for dataset, table in stored.items():
         c = table.groupBy("extract_tag").agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("dataset", F.lit(dataset))
         counts = c if counts is None else counts.unionByName(c)
-    tags = raw.landings.select("dataset", "extract_tag").distinct()
+    tags = landings.select("dataset", "extract_tag").distinct()
     return tags.join(counts, ["dataset", "extract_tag"], "left").select(
         "dataset", "extract_tag", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")
     )

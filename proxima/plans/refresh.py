@@ -25,10 +25,11 @@ from proxima.plans.load_jobs import (
     store_facilities,
     store_postal,
     store_sales,
+    stored_rows,
 )
 from proxima.plans.sources import RawTables
 from proxima.plans.tables import Lake
-from proxima.settings import NEARBY_KM
+from proxima.settings import FACILITIES_DATASET, NEARBY_KM, POSTAL_DATASET, SALES_DATASET
 from proxima.sources.raw import rows_of_landings
 
 NEAR_PAIRS_TABLE = "stg_recreation_proximities"
@@ -196,27 +197,34 @@ def row_count_threshold_check(spark: SparkSession, sf_dir: str, min_share: float
                               max_share: float = 2.0) -> DataFrame:
     """After a refresh, compare stored and output row counts with expectations.
 
-    One row per check: the table, its rows, the expected rows and whether the
-    count lies within [min_share, max_share] times the expectation.  Sales
-    batches are expected to hold about the median batch; the feature table
-    must hold exactly the stored sales rows; the pair table must not be empty
-    when both sales and geocoded sites exist.
+    One row per check: what was counted, its rows, the expected rows and whether the
+    count is ok.  Every landed run tag of every dataset is expected to hold about as
+    many rows as the median batch of that dataset that has any, between ``min_share``
+    and ``max_share`` times as many; so a tag whose batch was emptied is not ok.  The
+    feature table must hold exactly the stored sales rows, and the pair table must
+    not be empty when there are sales.
     """
-    lake = Lake.fresh(spark)
-    Refresh(spark, lake, RawTables.read(spark, sf_dir)).run()
-    batches = lake.read(SALES_TABLE).groupBy("extract_tag").count()
-    median = batches.agg(F.percentile_approx("count", 0.5)).first()[0] or 0
-    checks = batches.select(
-        F.concat(F.lit(f"{SALES_TABLE}/"), "extract_tag").alias("check_name"),
-        F.col("count").alias("rows"),
-        F.lit(median).cast("long").alias("expected_rows"),
-    ).withColumn("ok", (F.col("rows") >= F.col("expected_rows") * min_share) & (F.col("rows") <= F.col("expected_rows") * max_share))
-    sales_rows = lake.read(SALES_TABLE).count()
-    feature_rows = lake.read(FEATURE_TABLE).count()
-    pair_rows = lake.read(NEAR_PAIRS_TABLE).count()
-    totals = spark.createDataFrame(
+    lake, raw = Lake.fresh(spark), RawTables.read(spark, sf_dir)
+    Refresh(spark, lake, raw).run()
+    tables = {SALES_DATASET: SALES_TABLE, POSTAL_DATASET: POSTAL_TABLE, FACILITIES_DATASET: FACILITIES_TABLE}
+    batches = stored_rows(raw.landings, {dataset: lake.read(table) for dataset, table in tables.items()})
+    return batch_checks(batches, min_share, max_share).unionByName(_table_checks(lake))
+
+
+def batch_checks(batches: DataFrame, min_share: float, max_share: float) -> DataFrame:
+    """Whether each dataset's batches (``dataset``, ``extract_tag``, ``stored_rows``) are of a usual size."""
+    usual = batches.where("stored_rows > 0").groupBy("dataset").agg(F.percentile_approx("stored_rows", 0.5).alias("usual"))
+    rows, expected = F.col("stored_rows"), F.coalesce("usual", F.lit(0))
+    return batches.join(usual, "dataset", "left").select(
+        F.concat_ws("/", "dataset", "extract_tag").alias("check_name"), rows.alias("rows"), expected.alias("expected_rows"),
+        ((rows > 0) & rows.between(expected * min_share, expected * max_share)).alias("ok"),
+    )
+
+
+def _table_checks(lake: Lake) -> DataFrame:
+    sales_rows, feature_rows, pair_rows = (lake.read(t).count() for t in (SALES_TABLE, FEATURE_TABLE, NEAR_PAIRS_TABLE))
+    return lake.spark.createDataFrame(
         [(FEATURE_TABLE, feature_rows, sales_rows, feature_rows == sales_rows),
          (NEAR_PAIRS_TABLE, pair_rows, 1, pair_rows > 0 or sales_rows == 0)],
         "check_name string, rows long, expected_rows long, ok boolean",
     )
-    return checks.unionByName(totals)

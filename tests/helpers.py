@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import duckdb
 import pandas as pd
 
@@ -40,3 +42,10 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, digits: int = 6)
     a, b = normalise(got, digits), normalise(expected, digits)
     assert len(a) == len(b), (len(a), len(b))
     pd.testing.assert_frame_equal(a.astype(str), b.astype(str))
+
+
+def km(a, b) -> float:
+    """Great-circle distance between two (latitude, longitude) pairs."""
+    (la, lo), (lb, mo) = ([math.radians(x) for x in p] for p in (a, b))
+    h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((mo - lo) / 2) ** 2
+    return 2 * 6371.0 * math.asin(math.sqrt(min(h, 1)))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, km
 from proxima.operators.feature_changes import affected_addresses, by_category, changed_sites, feature_differences, updated_features
 from proxima.operators.features import address_features
 from proxima.operators.homes import comparable_homes, listing_periods
@@ -19,12 +18,6 @@ GEOCODED = "location_name string, facility_display_name string, facility_type st
 TAGS = ["20260104T000000", "20260111T000000", "20260118T000000", "20260125T000000"]
 
 
-def km(a, b) -> float:
-    (la, lo), (lb, mo) = ([math.radians(x) for x in p] for p in (a, b))
-    h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((mo - lo) / 2) ** 2
-    return 2 * 6371.0 * math.asin(math.sqrt(min(h, 1)))
-
-
 @pytest.fixture(scope="module")
 def sales(spark):
     """Scattered homes, a tower of 40 units on one point, one home with twelve points, one far away."""
