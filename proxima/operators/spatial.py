@@ -25,8 +25,9 @@ from proxima.sources.raw import spread
 # Radii, in km, of the grids that searches use.  The last one spans the sphere.
 SEARCH_RADII = tuple(0.125 * 3.0**i for i in range(12))
 
-# Cell size, in km, of the points that share one probe.
+# Cell size, in km, of the points that share one probe; and where sites are as dense as points.
 PROBE_CELL_KM = 0.375
+DENSE_PROBE_CELL_KM = 0.02
 
 # Sites that a cell keeps for the first pass, for each site that is asked for.
 KEPT_PER_CELL = 4
@@ -68,7 +69,7 @@ def _on_grids(rows: DataFrame, radii) -> DataFrame:
     return rows.withColumn("_radius", F.explode(F.array(*[F.lit(r) for r in radii])))
 
 
-def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on: list[str]) -> DataFrame:
+def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on: list[str], probe_km: float = PROBE_CELL_KM) -> DataFrame:
     """Adds ``_bound``: no less than the distance to the k-th site with its own ``names``.
 
     It is null where fewer than ``k`` such sites exist.
@@ -83,7 +84,7 @@ def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on:
     )
     group_cell = ["_group_band", "_group_cell"]
     points = spread(materialise(
-        Grid(PROBE_CELL_KM).add_cell(points, "point_lat", "point_lon")
+        Grid(probe_km).add_cell(points, "point_lat", "point_lon")
         .withColumnsRenamed({"_band": "_group_band", "_cell": "_group_cell"}),
         "points",
     ))
@@ -186,7 +187,7 @@ def nearest_names(points: DataFrame, sites: DataFrame, name: str, k: int, digits
     crowd = Window.partitionBy(*place).orderBy(name)
     first = sites.select(name, *place).distinct().withColumn("_n", F.row_number().over(crowd)).where(F.col("_n") <= k)
     places = materialise(first.drop("_n"), "places")
-    pairs = pairs_within_bound(_bounded(points.select(*point), places, [name], k, []), places, [])
+    pairs = pairs_within_bound(_bounded(points.select(*point), places, [name], k, [], DENSE_PROBE_CELL_KM), places, [])
     closest = pairs.groupBy(*point, name).agg(F.min("distance_km").alias("distance_km"))
     order = Window.partitionBy(*point).orderBy(F.round("distance_km", digits), name)
     return closest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
