@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proxima.operators.features import (
@@ -29,7 +29,7 @@ from proxima.operators.spatial import ranked_by_distance
 from proxima.plans.context import Inputs
 from proxima.plans.tables import Lake
 from proxima.session import materialise
-from proxima.settings import FEATURE_CATEGORIES, NEARBY_KM, SALES_DATASET, category_prefix
+from proxima.settings import FACILITIES_DATASET, FEATURE_CATEGORIES, NEARBY_KM, POSTAL_DATASET, SALES_DATASET, category_prefix
 
 FEATURE_TABLE = "dwh_sales_facilities"
 
@@ -153,6 +153,20 @@ def multi_radius_counts(spark: SparkSession, sf_dir: str, radii=(1, 2, 5)) -> Da
     )
 
 
+def multi_radius_closest_rank(spark: SparkSession, sf_dir: str, radii=(1, 2, 5)) -> DataFrame:
+    """Every site within the largest radius of each address, ranked by distance in its category.
+
+    A site is a location and facility type.  It counts once, at its smallest distance
+    to any point of the address, and gets the smallest radius that is greater.
+    """
+    inp = Inputs(spark, sf_dir)
+    site = ["property_address", "facility_category", "facility_location", "facility_type"]
+    near = pairs_within(inp.sales, inp.geocoded, float(max(radii))).groupBy(*site).agg(F.min("distance_km").alias("facility_proximity"))
+    order = Window.partitionBy(*site[:2]).orderBy(F.round("facility_proximity", 6), *site[2:])
+    radius = F.coalesce(*[F.when(F.col("facility_proximity") < r, F.lit(int(r))) for r in sorted(radii)])
+    return near.select(*site, F.row_number().over(order).alias("closest_rank"), "facility_proximity", radius.alias("radius_km"))
+
+
 def pairs_within_radius(spark: SparkSession, sf_dir: str, radius_km: float = NEARBY_KM) -> DataFrame:
     """Every distinct sale point and site strictly within the radius of each other."""
     inp = Inputs(spark, sf_dir)
@@ -327,12 +341,14 @@ def refresh_current_tag_only(spark: SparkSession, sf_dir: str, tag: str | None =
     if tag is None:
         tag = inp.raw.landings.where(F.col("dataset") == SALES_DATASET).agg(F.max("extract_tag")).first()[0]
     sales = inp.sales.where(F.col("extract_tag") == tag)
-    postal = _latest_batch(inp.postal, tag)
-    facilities = _latest_batch(inp.facilities, tag)
-    geo = geocode(facilities, postal)
+    geo = geocode(landed_batch(inp, inp.facilities, FACILITIES_DATASET, tag), landed_batch(inp, inp.postal, POSTAL_DATASET, tag))
     return features_of_sales(sales.select("property_address", "price"), address_features(sales, geo))
 
 
-def _latest_batch(table: DataFrame, tag: str) -> DataFrame:
-    latest = table.where(F.col("extract_tag") <= tag).agg(F.max("extract_tag")).first()[0]
-    return table.where(F.col("extract_tag") == latest) if latest is not None else table.limit(0)
+def landed_batch(inp: Inputs, table: DataFrame, dataset: str, tag: str) -> DataFrame:
+    """The stored batch of the last tag of ``dataset`` that landed and is not after ``tag``.
+
+    If that batch was emptied, there are no rows; older batches don't stand in for it.
+    """
+    landed = inp.raw.landings.where((F.col("dataset") == dataset) & (F.col("extract_tag") <= tag))
+    return table.where(F.col("extract_tag") == F.lit(landed.agg(F.max("extract_tag")).first()[0]))

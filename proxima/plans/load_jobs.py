@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from proxima.operators.cleaning import (
     clean_facilities,
@@ -23,7 +24,7 @@ from proxima.plans.context import Inputs
 from proxima.plans.sources import RawTables
 from proxima.plans.tables import FACILITIES_SCHEMA, POSTAL_SCHEMA, QUARANTINE_SCHEMA, SALES_SCHEMA, Lake
 from proxima.settings import FACILITIES_DATASET, POSTAL_DATASET, SALES_DATASET
-from proxima.sources.raw import current_landings, rows_of_landings
+from proxima.sources.raw import ROWS_OF_DATASET, current_landings, rows_of_landings
 
 SALES_TABLE = "src_property_sales"
 POSTAL_TABLE = "src_postal_locations"
@@ -151,10 +152,11 @@ def replay_raw_snapshot(spark: SparkSession, sf_dir: str, dataset: str = SALES_D
     """
     raw = RawTables.read(spark, sf_dir)
     lake = Lake.fresh(spark)
-    rows = rows_of_landings(raw.sale_rows, current_landings(raw.landings, dataset))
-    rows.write.partitionBy("extract_tag").parquet(lake.path("raw_property_sales"))
-    snap = spark.read.parquet(lake.path("raw_property_sales")).where(F.col("extract_tag") == tag)
-    return snap.select("landing_id", "line_no", "row_label", "address", "area_name", "price", "lat", "lng")
+    source = getattr(raw, ROWS_OF_DATASET[dataset])
+    snapshot = lake.path(f"raw_{dataset.replace('-', '_')}")
+    rows_of_landings(source, current_landings(raw.landings, dataset)).write.partitionBy("extract_tag").parquet(snapshot)
+    schema = T.StructType([*source.schema.fields, T.StructField("extract_tag", T.StringType())])
+    return spark.read.schema(schema).parquet(snapshot).where(F.col("extract_tag") == tag).select(*source.columns)
 
 
 def replay_landings(lake: Lake, raw: RawTables) -> dict[str, DataFrame]:

@@ -378,6 +378,61 @@ SELECT s.property_address, s.price AS sales_price,
 FROM sales s LEFT JOIN count_view n ON s.property_address = n.property_address
              LEFT JOIN closest_view c ON s.property_address = c.property_address"""
 
+MULTI_RADIUS_CLOSEST_RANK_SQL = _with(*_ALL) + """
+, near AS (
+  SELECT property_address, facility_category, facility_location, facility_type, MIN(facility_proximity) AS facility_proximity
+  FROM proximities WHERE facility_proximity < 5 GROUP BY 1, 2, 3, 4)
+SELECT property_address, facility_category, facility_location, facility_type,
+       CAST(row_number() OVER (PARTITION BY property_address, facility_category
+                               ORDER BY round(facility_proximity, 6), facility_location, facility_type) AS INTEGER) AS closest_rank,
+       facility_proximity,
+       CASE WHEN facility_proximity < 1 THEN 1 WHEN facility_proximity < 2 THEN 2 ELSE 5 END AS radius_km
+FROM near"""
+
+SALES_FEATURES_BY_AREA_SQL = f"""
+SELECT extract_tag, upper(trim(area_name)) AS area_name, COUNT(*) AS sales, COUNT(DISTINCT property_address) AS addresses,
+       CAST(median(sales_price) AS DOUBLE) AS median_price,
+       {', '.join(f"avg({p}_nearby) AS avg_{p}_nearby" for _, p in _CATS)},
+       {', '.join(f"median({p}_proximity) AS median_{p}_proximity" for _, p in _CATS)}
+FROM ({FEATURES_BY_TAG_SQL}) GROUP BY 1, 2"""
+
+FACILITY_GEOCODE_FANOUT_SQL = _with(_CURRENT, _POSTAL, _FACILITIES, _GEOCODED) + f"""
+, points AS (SELECT DISTINCT facility_id, latitude, longitude FROM geocoded),
+counts AS (
+  SELECT facility_id, COUNT(DISTINCT (latitude, longitude)) AS points, COUNT(*) AS geocoded_rows,
+         COUNT(DISTINCT postal_code) AS postal_codes
+  FROM geocoded GROUP BY 1),
+spreads AS (
+  SELECT a.facility_id, MAX({_haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')}) AS max_spread_km
+  FROM points a JOIN points b ON a.facility_id = b.facility_id GROUP BY 1)
+SELECT facility_id, points, geocoded_rows, postal_codes, max_spread_km FROM counts JOIN spreads USING (facility_id) WHERE points > 1"""
+
+LISTING_PERIODS_SQL = _with(_CURRENT, _SALES) + """
+, snapshots AS (
+  SELECT extract_tag, row_number() OVER (ORDER BY extract_tag) AS no, COUNT(*) OVER () AS latest
+  FROM (SELECT DISTINCT extract_tag FROM sales)),
+held AS (SELECT property_address, extract_tag, no, latest, MIN(price) AS price FROM sales JOIN snapshots USING (extract_tag) GROUP BY 1, 2, 3, 4),
+runs AS (SELECT *, no - row_number() OVER (PARTITION BY property_address ORDER BY no) AS run FROM held)
+SELECT property_address, CAST(row_number() OVER (PARTITION BY property_address ORDER BY run) AS INTEGER) AS period_no,
+       MIN(extract_tag) AS first_tag, MAX(extract_tag) AS last_tag, COUNT(*) AS snapshots,
+       arg_min(price, no) AS first_price, arg_max(price, no) AS last_price, MAX(no) = MAX(latest) AS is_open
+FROM runs GROUP BY property_address, run"""
+
+COMPARABLE_SALES_SQL = _with(_CURRENT, _SALES) + f"""
+, points AS (SELECT DISTINCT property_address, latitude, longitude FROM sales),
+last_tags AS (SELECT property_address, MAX(extract_tag) AS extract_tag FROM sales GROUP BY 1),
+prices AS (SELECT property_address, MIN(price) AS price FROM sales JOIN last_tags USING (property_address, extract_tag) GROUP BY 1),
+pairs AS (
+  SELECT p.property_address, p.latitude, p.longitude, q.property_address AS comparable_address,
+         MIN({_haversine('p.latitude', 'p.longitude', 'q.latitude', 'q.longitude')}) AS distance_km
+  FROM points p JOIN points q ON p.property_address <> q.property_address GROUP BY 1, 2, 3, 4),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY property_address, latitude, longitude
+                               ORDER BY round(distance_km, 6), comparable_address) AS place FROM pairs)
+SELECT r.property_address, latitude, longitude, CAST(place AS INTEGER) AS comparable_rank, comparable_address,
+       price AS comparable_price, distance_km
+FROM ranked r JOIN prices ON comparable_address = prices.property_address WHERE place <= 5"""
+
 LANDING_AUDIT_SQL = """
 WITH cur AS (
   SELECT landing_id AS current_id, dataset, extract_tag, file_name FROM (
@@ -524,6 +579,11 @@ REFERENCE_SQL = {
     "area_facility_coverage": AREA_FACILITY_COVERAGE_SQL,
     "sales_without_nearby": SALES_WITHOUT_NEARBY_SQL,
     "features_by_tag": FEATURES_BY_TAG_SQL,
+    "multi_radius_closest_rank": MULTI_RADIUS_CLOSEST_RANK_SQL,
+    "sales_features_by_area": SALES_FEATURES_BY_AREA_SQL,
+    "facility_geocode_fanout": FACILITY_GEOCODE_FANOUT_SQL,
+    "listing_periods": LISTING_PERIODS_SQL,
+    "comparable_sales": COMPARABLE_SALES_SQL,
     "landing_audit": LANDING_AUDIT_SQL,
     "snapshot_diff_sales": SNAPSHOT_DIFF_SALES_SQL,
     "category_site_inventory": CATEGORY_SITE_INVENTORY_SQL,

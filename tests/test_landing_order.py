@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from proxima.plans.load_jobs import SALES_TABLE, replay_landings, store_sales, stored_rows
+from proxima.plans.load_jobs import SALES_TABLE, replay_landings, replay_raw_snapshot, store_sales, stored_rows
 from proxima.plans.refresh import batch_checks
 from proxima.plans.sources import RawTables
 from proxima.plans.tables import Lake
 from proxima.settings import SALES_DATASET
+from proxima.sources.raw import ROWS_OF_DATASET
 from proxima.streaming.first_seen import SALE, FirstSeenMaintainer
 from proxima.streaming.sales_stream import SalesStreamState
 
@@ -63,3 +64,14 @@ def test_first_seen_equals_the_batch_aggregate_after_every_landing(spark, raw):
         )
         assert_same_rows(maintainer.first_seen().toPandas(), expected.toPandas())
     assert {r.property_address[0] for r in maintainer.first_seen().collect()} == set("bcdx")
+
+
+@pytest.mark.parametrize("dataset", sorted(ROWS_OF_DATASET))
+def test_every_dataset_is_replayed(spark, small, dataset):
+    raw = RawTables.read(spark, small)
+    landed = raw.current(dataset)
+    tag = landed.agg(F.min("extract_tag")).first()[0]
+    rows = getattr(raw, ROWS_OF_DATASET[dataset])
+    expected = rows.join(landed.where(F.col("extract_tag") == tag), "landing_id", "left_semi")
+    assert not expected.isEmpty()
+    assert_same_rows(replay_raw_snapshot(spark, small, dataset, tag).toPandas(), expected.toPandas())

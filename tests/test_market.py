@@ -11,6 +11,7 @@ from helpers import assert_same_rows, km
 from proxima.operators.feature_changes import affected_addresses, by_category, changed_sites, feature_differences, updated_features
 from proxima.operators.features import address_features
 from proxima.operators.homes import comparable_homes, listing_periods
+from proxima.plans.market_jobs import new_sites
 from proxima.session import materialise
 
 SALES = "property_address string, area_name string, price int, latitude float, longitude float, extract_tag string"
@@ -109,3 +110,25 @@ def test_a_change_reaches_only_some_addresses(sales, states):
     }
     assert affected == reached
     assert 0 < len(affected) < len(closest) / 2
+
+
+def test_new_sites_are_chosen_greedily(spark, sales, states):
+    """Against the same choice made from all pairs; one postal code has two places."""
+    draw = random.Random(5)
+    codes = [(f"M{i % 29}", 43.6 + draw.random() / 5, -79.5 + draw.random() / 5) for i in range(30)]
+    postal = materialise(spark.createDataFrame(codes, "postal_code string, latitude float, longitude float"), "test-postal")
+    features = by_category(address_features(sales, states[0])).where("nearby = 0").collect()
+    points = [(r.property_address, (r.latitude, r.longitude)) for r in sales.where("latitude is not null").collect()]
+    places = [(r.postal_code, (r.latitude, r.longitude)) for r in postal.collect()]
+    near = {(code, home) for home, a in set(points) for code, b in places if km(a, b) < 1}
+    expected = []
+    for category in {r.category for r in features}:
+        left = {r.property_address for r in features if r.category == category}
+        for number in range(1, 6):
+            count, code = min((-len({h for c, h in near if c == code and h in left}), code) for code, _ in places)
+            if not count:
+                break
+            left -= {h for c, h in near if c == code}
+            expected.append((category, number, code, -count, len(left)))
+    assert expected
+    assert sorted(tuple(r) for r in new_sites(sales, states[0], postal, 5).collect()) == sorted(expected)
