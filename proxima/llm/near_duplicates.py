@@ -11,7 +11,8 @@ Signatures are cut into bands.  Sets that agree in a band are candidates and
 their full sets are compared before they are linked.  A bucket of n sets costs
 n - 1 comparisons with its smallest member, not all pairs.  Sets that this
 leaves in different groups although they share a bucket go through an exact
-prefix-filtered join, so no link between groups is lost.
+prefix-filtered join, so no link between groups is lost.  Variants of one
+template join by their differences from it, not by the template that all share.
 """
 
 from __future__ import annotations
@@ -132,58 +133,129 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slot": pa.array(used), "n": pa.array(counts[used])})
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], counts, percent: int) -> Iterator[pa.RecordBatch]:
+def _rarest(batches: Iterator[pa.RecordBatch], counts) -> Iterator[pa.RecordBatch]:
+    """The first ``length`` elements of every set, rare ones first; ``left`` counts those from there on."""
     for batch in batches:
         rows = []
-        for row, elements in enumerate(batch.column("elements")):
+        for row, (elements, length) in enumerate(zip(batch.column("elements"), batch.column("length").to_pylist(), strict=True)):
             own = elements.values.to_numpy().view(np.uint64)
-            length = len(own) - (len(own) * percent + 99) // 100 + 1
-            order = np.lexsort((own, counts.value[_slots(own)]))[:length]
-            rows.append((np.full(length, row), own[order], np.arange(length), np.full(length, len(own))))
+            order = np.lexsort((own, counts.value[_slots(own)]))[:max(length, 0)]
+            rows.append((np.full(len(order), row), own[order], len(own) - np.arange(len(order))))
         if rows:
-            row, element, place, size = (np.concatenate(x) for x in zip(*rows, strict=True))
-            yield pa.record_batch(
-                {
-                    "element": pa.array(element.view(np.int64)),
-                    "place": pa.array(place),
-                    "size": pa.array(size),
-                    "set_id": batch.column("set_id").take(pa.array(row)),
-                    "component_id": batch.column("component_id").take(pa.array(row)),
-                }
-            )
+            row, element, left = (np.concatenate(x) for x in zip(*rows, strict=True))
+            others = {name: batch.column(name).take(pa.array(row)) for name in ("set_id", "home", "excess")}
+            yield pa.record_batch({"element": pa.array(element.view(np.int64)), "left": pa.array(left), **others})
 
 
-def _prefix_candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets in different components that may still be similar.
+def _homes(tried: DataFrame) -> DataFrame:
+    """For every compared set, the one among its partners that most sets were compared with."""
+    reach = tried.groupBy("a").agg(F.count("*").alias("n"))
+    met = tried.select("a", "b").union(reach.select("a", F.col("a").alias("b")))
+    return met.join(reach, "a").groupBy(F.col("b").alias("set_id")).agg(F.max(F.struct("n", "a"))["a"].alias("home"))
 
-    Prefix filtering: with elements in one global order, two sets of the asked
-    similarity share an element among the first few of each.  The order puts
-    rare elements first, so sets that share only a widespread passage never
-    meet.  It comes from a table of 2**FREQUENCY_BITS counters, whatever the
-    number of sets; a coarse count changes the work, not the result.
+
+def _differences(open_sets: DataFrame, sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """Every open set as the elements in which it differs from its home.
+
+    Elements are salted with the home, so those of different homes never meet.
     """
-    spark = sets.sparkSession
+    home = sets.select(F.col("set_id").alias("home"), F.col("elements").alias("in_home"))
+    differing = F.concat(F.array_except("elements", "in_home"), F.array_except("in_home", "elements"))
+    salt = F.xxhash64("home")
+    return (
+        open_sets.join(homes, "set_id")
+        .join(home, "home")
+        .select("set_id", "home", F.size("elements").cast("long").alias("n"), F.transform(differing, lambda e: e.bitwiseXOR(salt)).alias("elements"))
+        .withColumn("excess", F.size("elements") * (100 + percent) - F.col("n") * (100 - percent))
+    )
+
+
+def _by_rarity(open_sets: DataFrame, differences: DataFrame, homes: DataFrame, least: DataFrame, percent: int) -> DataFrame:
+    """The elements by which similar sets find each other, with what bounds their overlap.
+
+    Sets a and b that differ from a common set in A and B are similar if and only
+    if ``2 * (100 + percent) * |A & B| >= excess(a) + excess(b)``.  A whole set is
+    its difference from the empty one.  Prefix filtering then says how many of
+    the rarest elements of each set are enough to meet every similar one.  Rows
+    of whole sets carry their home, as sets of one home meet by their differences.
+    """
+    spark, step = open_sets.sparkSession, 2 * (100 + percent)
+    needed = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("least.excess")) / step))
+    size = F.size("elements").cast("long")
+    columns = ["set_id", "elements", "home", "excess", "length"]
+    keyed = (
+        differences.join(least, "home")
+        .withColumns({"length": size - needed + 1, "home": F.lit(None).cast("long")})
+        .select(*columns)
+        .union(
+            open_sets.join(homes, "set_id")
+            .withColumns({"excess": size * 2 * percent, "length": size - F.ceil(size * percent / 100) + 1})
+            .select(*columns)
+        )
+    )
     counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
-    found = sets.select("elements").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = keyed.select("elements").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts[found["slot"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
-    prefixes = materialise(
-        sets.mapInArrow(
-            partial(_prefixes, counts=spark.sparkContext.broadcast(counts), percent=percent),
-            "element long, place long, size long, set_id long, component_id long",
-        ),
-        "prefixes",
+    return keyed.mapInArrow(
+        partial(_rarest, counts=spark.sparkContext.broadcast(counts)), "element long, left long, set_id long, home long, excess long"
     )
-    left, right = (prefixes.select("element", *(F.col(c).alias(f"{c}_{x}") for c in prefixes.columns[1:])) for x in "ab")
-    most_shared = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+
+
+def _in_components(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows whose element occurs in several components, with the commonest of them as ``main``."""
+    located = keyed.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "set_id")
+    )
+    main = (
+        located.groupBy("element", "component_id").agg(F.count("*").alias("n"))
+        .groupBy("element").agg(F.count("*").alias("components"), F.max(F.struct("n", "component_id"))["component_id"].alias("main"))
+        .where("components > 1").drop("components")
+    )
+    return located.join(main, "element")
+
+
+def _meeting(left: DataFrame, right: DataFrame, percent: int, order: str) -> DataFrame:
+    """Pairs of sets from different components that share an element and may be similar."""
+    a, b = (side.select("element", *(F.col(c).alias(f"{c}_{x}") for c in side.columns if c != "element")) for side, x in ((left, "a"), (right, "b")))
     return (
-        left.join(right, "element")
-        .where("set_id_a < set_id_b and component_id_a <> component_id_b")
-        .where(most_shared * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
-        .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+        a.join(b, "element")
+        .where("component_id_a <> component_id_b and coalesce(home_a <> home_b, true)").where(order)
+        .where(F.least("left_a", "left_b") * 2 * (100 + percent) >= F.col("excess_a") + F.col("excess_b"))
+        .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
         .distinct()
     )
 
 
+def _remaining_links(open_sets: DataFrame, sets: DataFrame, tried: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``links`` and what else is needed to join all similar sets.
+
+    Variants of one template are alike in nearly everything, so they are compared
+    by what sets them apart from one of them.  Those that differ little enough from
+    it are similar whatever they share, and one star joins them.  The others meet
+    by rare elements: first each with one set per element, which joins most of
+    them, then every pair that is still in different components.
+    """
+    homes = materialise(_homes(tried), "homes")
+    differences = materialise(_differences(open_sets, sets, homes, percent), "differences")
+    least = differences.groupBy("home").agg(F.min(F.struct("excess", "set_id")).alias("least"))
+    certain = (
+        differences.join(least, "home").where("excess + least.excess <= 0 and set_id <> least.set_id")
+        .select(F.col("least.set_id").alias("a"), F.col("set_id").alias("b"))
+    )
+    links = materialise(links.union(certain), "certain")
+    keyed = materialise(_by_rarity(open_sets, differences, homes, least, percent), "rarest")
+
+    split = materialise(_in_components(keyed, connected_components(links)), "split")
+    hubs = split.groupBy("element").agg(F.min_by(F.struct(*(c for c in split.columns if c != "element")), F.struct("excess", "set_id")).alias("hub"))
+    stars = _meeting(hubs.select("element", "hub.*"), split, percent, "true").join(tried, ["a", "b"], "left_anti")
+    links = materialise(links.union(_confirmed(stars, sets, percent)), "stars")
+
+    split = materialise(_in_components(keyed, connected_components(links)), "split")
+    outside = split.where("component_id <> main")
+    pairs = _meeting(outside, split, percent, "component_id_b = main_b or set_id_a < set_id_b").join(tried, ["a", "b"], "left_anti")
+    return links.union(_confirmed(pairs, sets, percent))
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets are ``percent`` percent alike or more.
 
@@ -220,7 +292,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         "elements",
     )
     sets = spark.read.parquet(sets_path)
-    tried = buckets.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+    tried = materialise(
+        buckets.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct(), "tried"
+    )
     links = materialise(_confirmed(tried, sets, percent), "confirmed")
     groups = connected_components(links)
 
@@ -228,10 +302,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         "component_id", F.coalesce("component_id", "set_id")
     )
     split = located.groupBy("band", "key").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")).where("lo < hi")
-    open_ids = located.join(split, ["band", "key"], "left_semi").select("set_id", "component_id").distinct()
+    open_ids = located.join(split, ["band", "key"], "left_semi").select("set_id").distinct()
     open_sets = materialise(sets.join(open_ids, "set_id"), "open")
-    untried = _prefix_candidates(open_sets, percent).join(tried, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_confirmed(untried, sets, percent)))
+    groups = connected_components(_remaining_links(open_sets, sets, tried, links, percent))
     discard(spark, sets_path)
 
     ids = (

@@ -27,23 +27,43 @@ def rows_of(df) -> list[tuple]:
     return [(r.doc_id, r.text) for r in df.collect()]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(documents, size, percent):
+def similar_groups(rows: list[tuple], size: int, percent: int) -> set[tuple]:
+    """Every document's set size and group, from all pairs."""
     sets = {}
-    for doc_id, text in rows_of(documents):
+    for doc_id, text in rows:
         w = words(text)
         sets[doc_id] = {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
-    smallest = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
-                    smallest[a] = min(smallest[a], smallest[b])
+    links = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
+    smallest, before = {i: i for i in sets}, None
+    while before != smallest:
+        before = dict(smallest)
+        for a, b in links:
+            smallest[a] = min(smallest[a], smallest[b])
+    return {(i, len(s), smallest[i], smallest[i] == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(documents, size, percent):
     got = near_duplicates.near_duplicate_groups(documents, words=size, percent=percent).collect()
     assert len(got) == documents.count()
-    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {
-        (i, len(s), smallest[i], smallest[i] == i) for i, s in sets.items()
-    }
+    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == similar_groups(rows_of(documents), size, percent)
+
+
+def test_variants_of_a_template_meet_few_others(spark, monkeypatch):
+    """Most of these made-up variants are a little less alike than asked for."""
+    draw, template, texts = random.Random(5), [f"common{i}" for i in range(70)], []
+    for number in range(400):
+        own = list(template)
+        for place in draw.sample(range(5, 65), 1 if number % 8 == 0 else 2 + number % 2):
+            own[place] = f"own{number}x{place}"
+        texts.append((number * 7 % 400, " ".join(own)))
+    compared, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    expected = similar_groups(texts, 5, 80)
+    assert {tuple(r) for r in got} == expected
+    assert len({r[2] for r in expected}) > 100
+    assert sum(compared[1:]) < 10 * len(texts)
 
 
 def test_signatures_estimate_similarity():
