@@ -169,18 +169,18 @@ def _fit(inputs: np.ndarray, target: np.ndarray, steps: int = 400, decay: float
     return weights
 
 
-def train_quality(documents: DataFrame) -> QualityModel:
+def train_quality(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learns to tell sound from poor texts without labels.
 
     Vote patterns are counted over all rows.  The scorer is fitted on about
-    ``SAMPLE_ROWS`` rows, chosen by a hash of ``doc_id``.
+    ``sample_rows`` rows, chosen by a hash of ``doc_id`` and ``text``.
     """
     counted = documents.select("text").mapInArrow(_patterns, "pattern long").groupBy("pattern").count().toPandas()
     counts = np.zeros(3 ** len(RULES))
     counts[counted["pattern"].to_numpy(dtype=np.int64)] = counted["count"]
     posteriors = estimate_posteriors(counts)
-    share = min(1.0, SAMPLE_ROWS / max(counts.sum(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    share = min(1.0, sample_rows / max(counts.sum(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int(share * (1 << 20))
     sample = documents.where(chosen).select("text").mapInArrow(_sample_inputs, "pattern long, inputs binary").toPandas()
     inputs = np.frombuffer(b"".join(sample["inputs"]), dtype=np.float32).reshape(len(sample), -1 if len(sample) else 1)
     return QualityModel(_fit(inputs.astype(np.float64), posteriors[sample["pattern"].to_numpy(dtype=np.int64)]), posteriors)
