@@ -1,7 +1,7 @@
 """WARC archives of web pages: a de-duplicating writer and a salvaging reader.
 
-The writer puts out plain WARC 1.1 files with Spark's text sink, one record per
-page, so a lost executor leaves no half-written file behind.  Of pages with
+The writer puts out WARC 1.1 files with Spark's text sink, one record per page,
+so a lost executor leaves no half-written file behind.  Of pages with
 equal payloads only one is stored; the others refer to it.
 
 The reader takes plain and gzipped archives.  Where a record fails its checks
@@ -39,13 +39,17 @@ _SCHEMA = (
 )
 
 
-def write_archives(pages: DataFrame, folder: str, shared_from: int = SHARED_FROM_BYTES) -> None:
+def write_archives(pages: DataFrame, folder: str, shared_from: int = SHARED_FROM_BYTES, compression: str = "gzip") -> None:
     """Writes one WARC record per row of ``pages`` into a new folder.
 
     ``pages`` needs ``page_id`` (long, not null), ``url`` and ``html``; other
     columns are ignored.  A null html is an empty payload, a null url leaves its
     header out.  Of equal payloads of ``shared_from`` bytes or more the smallest
     page_id is a response record and all others are revisits of it.
+
+    With ``compression`` "gzip" each file is one gzip member; damage to it costs
+    the records that follow in this file.  "none" writes plain text, of which
+    only the damaged records are lost.
     """
     rows = pages.select(
         "page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), F.coalesce("html", F.lit("")).alias("payload")
@@ -75,7 +79,7 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = SHARED_FROM
     )
     rows.join(first, "digest", "left").select(record.alias("record")).write.option("lineSep", _END.decode()).option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(folder)
+    ).option("compression", compression).text(folder)
 
 
 class Record(NamedTuple):
@@ -124,34 +128,47 @@ def read_records(data: bytes) -> Iterator[Record]:
             at = after
 
 
-def _unzip(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at`` and where it ends; zlib.error if it is damaged."""
-    unzip, after, content = zlib.decompressobj(31), at, bytearray()
+def _unzip(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, where it ends, and what damage ended it early."""
+    unzip, after, content, step = zlib.decompressobj(31), at, bytearray(), INFLATE_BYTES
     while not unzip.eof:
         if after >= len(data):
-            raise zlib.error("unfinished member")
-        content += unzip.decompress(data[after:after + INFLATE_BYTES])
-        after += INFLATE_BYTES
-    return bytes(content), min(after, len(data)) - len(unzip.unused_data)
+            return bytes(content), after, "unfinished member"
+        before = unzip.copy()
+        try:
+            content += unzip.decompress(data[after:after + step])
+            after += step
+        except zlib.error as problem:
+            if step == 1:
+                return bytes(content), after, str(problem)
+            unzip, step = before, 1  # go on byte by byte to the damaged spot
+    return bytes(content), min(after, len(data)) - len(unzip.unused_data), None
 
 
 def read_archive(data: bytes) -> Iterator[Record]:
     """Records and gaps of an archive, whether its parts are plain or gzipped.
 
-    Offsets of gzipped records are those of their compressed members.
+    Offsets of gzipped records are those of their compressed members.  Of a
+    damaged member, the records before the damage are read too; its bytes count
+    as a gap, so those records have none of their own.
     """
     at = 0
     while at < len(data):
         try:
             if data.startswith(_MEMBER, at):
-                content, after = _unzip(data, at)
+                content, after, damage = _unzip(data, at)
                 for record in read_records(content):
-                    yield record._replace(offset=at, n_bytes=after - at)
+                    if not damage:
+                        yield record._replace(offset=at, n_bytes=after - at)
+                    elif not record.problem:
+                        yield record._replace(offset=at, n_bytes=0)
+                if damage:
+                    raise ValueError(damage)
                 at = after
             else:
                 record, at = _parse(data, at)
                 yield record
-        except (ValueError, zlib.error) as problem:
+        except ValueError as problem:
             found = _BEGIN.search(data, at + 1)
             after = found.start() if found else len(data)
             yield Record(at, after - at, str(problem), {}, None)

@@ -78,12 +78,13 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {(r.id, r.component_id) for r in found.collect()} == {(i, 10) for i in range(11, 41)} | {(i, 60) for i in [*range(61, 80), 99]}
 
 
-def test_pages_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_pages_survive_the_round_trip(spark, tmp_path, compression):
     page = "<p>ü" + "x" * 200
     rows = [(3, "http://a/", page), (1, None, page), (2, "http://b/\r\nX: y", page), (4, "u", "short"), (5, "u", "short"), (6, "u", None)]
     rows.append((7, "u", "WARC/1.1\r\nWARC-Type: response\r\n\r\n" + "y" * 100))
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
-    web_archives.write_archives(table, str(tmp_path / "out"))
+    web_archives.write_archives(table, str(tmp_path / "out"), compression=compression)
     got = web_archives.page_records(web_archives.read_archives(spark, str(tmp_path / "out"))).collect()
     expected = set()
     for page_id, _, html in rows:
@@ -116,3 +117,16 @@ def test_damaged_archives_are_salvaged():
         found = list(web_archives.read_archive(mixed))
         assert [r.payload for r in found if r.problem is None] == [b"two", b"three", b"four"]
         assert sum(r.n_bytes for r in found) == len(mixed)
+
+
+def test_records_before_the_damage_in_a_member_are_read():
+    """A member of many made-up records is cut short, or has bytes overwritten on purpose."""
+    draw = np.random.default_rng(3)
+    bodies = [draw.bytes(3000).hex().encode() for _ in range(100)]
+    whole = gzip.compress(b"".join(map(record, bodies)))
+    spot = len(whole) // 2
+    for damaged in (whole[:spot], whole[:spot] + b"\xff" * 3000 + whole[spot + 3000:]):
+        found = list(web_archives.read_archive(damaged + gzip.compress(record(b"later"))))
+        read = [r.payload for r in found if r.problem is None]
+        assert 45 <= len(read) - 1 < 100 and read == [*bodies[:len(read) - 1], b"later"]
+        assert any(r.problem and r.n_bytes for r in found)
