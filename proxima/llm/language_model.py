@@ -13,6 +13,7 @@ they hold to the counts by a join.  As no rare word is common, no key is hot.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -29,10 +30,14 @@ from proxima.session import discard, materialise, write_scratch
 
 SYMBOLS = 1 << 17
 STATES = 8
-ROUNDS = 16
+#: Training ends when a round gains less than this many nats a token, or after ``MOST_ROUNDS``.
+LEAST_GAIN = 2e-3
+MOST_ROUNDS = 64
 #: Long texts are cut into pieces of this many tokens that are worked on side by side.
 PIECE = 1024
 TRAIN_TOKENS = 1_000_000
+#: A task takes about this many tokens, as each sends counts for all the symbols that it saw.
+TASK_TOKENS = 16_000_000
 #: Rows of expected counts that travel together.
 BLOCK = 1024
 SCORE_TOKENS = 2_000_000
@@ -162,13 +167,15 @@ def _borders(pieces: _Pieces, symbols: np.ndarray, start: np.ndarray, move: np.n
     return before, behind
 
 
-def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of whole texts under the model.
+def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions of whole texts under the model, and their log likelihood.
 
     ``symbols`` are the texts one after the other, each closed by ``end``.
     """
     start, move = model.start.astype(np.float32), model.move.astype(np.float32)
-    emit = np.ascontiguousarray(model.emit / model.emit.max(axis=1, keepdims=True), dtype=np.float32)
+    highest = model.emit.max(axis=1, keepdims=True)
+    emit = np.ascontiguousarray(model.emit / highest, dtype=np.float32)
+    likelihood = float(np.log(highest[:, 0]) @ np.bincount(symbols, minlength=len(emit)))
     pieces = _pieces(np.flatnonzero(symbols == end) + 1)
     before, behind = _borders(pieces, symbols, start, move, emit)
     opening = pieces.number == 0
@@ -177,7 +184,9 @@ def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, end: int) ->
     for t, n in enumerate(pieces.alive):
         ahead = forward[-1][:n] @ move if t else np.where(opening[:, None], start, before @ move)
         ahead *= emit.take(shown[t], axis=0)
-        ahead /= ahead @ _SUM
+        total = ahead @ _SUM
+        likelihood += float(np.log(total[:, 0]).sum(dtype=np.float64))
+        ahead /= total
         forward.append(ahead)
         last[:n] = ahead
     behind /= (last * behind) @ _SUM
@@ -197,7 +206,7 @@ def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, end: int) ->
     starts = states[0][opening].sum(axis=0, dtype=np.float64)
     flat, weights = np.concatenate(shown), np.concatenate(states)
     emits = np.column_stack([np.bincount(flat, weights[:, k], len(emit)) for k in range(STATES)])
-    return starts, moves * model.move, emits
+    return starts, moves * model.move, emits, likelihood
 
 
 def fitted(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray, frequency: np.ndarray) -> HiddenMarkovModel:
@@ -226,8 +235,11 @@ def _as_symbols(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.Re
 
 
 def _expect(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.RecordBatch]:
-    """Expected starts, moves and emissions of a task's texts, one below the other, in blocks of rows."""
-    rows = 1 + STATES + len(model.value.emit)
+    """Expected counts of a task's texts: likelihood, starts, moves and emissions below each other.
+
+    They are sent in blocks of rows, without the rows of symbols that the task didn't see.
+    """
+    rows = 2 + STATES + len(model.value.emit)
     counts = np.zeros((-(-rows // BLOCK) * BLOCK, STATES))
     for batch in batches:
         column = batch.column("symbols").cast(pa.large_binary())
@@ -237,38 +249,45 @@ def _expect(batches: Iterator[pa.RecordBatch], model, end: int) -> Iterator[pa.R
         symbols, at = np.frombuffer(column.buffers()[2], dtype=np.int32, count=offsets[-1]), 0
         while at < len(column):
             upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + TRAIN_TOKENS, side="right")) - 1)
-            starts, moves, emits = expected_counts(model.value, symbols[offsets[at]:offsets[upto]], end)
-            counts[0] += starts
-            counts[1:1 + STATES] += moves
-            counts[1 + STATES:rows] += emits
+            starts, moves, emits, likelihood = expected_counts(model.value, symbols[offsets[at]:offsets[upto]], end)
+            counts[0, 0] += likelihood
+            counts[1] += starts
+            counts[2:2 + STATES] += moves
+            counts[2 + STATES:rows] += emits
             at = upto
-    blocks = counts.reshape(-1, BLOCK * STATES)
-    used = np.flatnonzero(blocks.any(axis=1))
-    yield pa.record_batch({"block": pa.array(used), "counts": pa.array([blocks[i].tobytes() for i in used], pa.binary())})
+    sent = []
+    for block, values in enumerate(counts.reshape(-1, BLOCK, STATES)):
+        used = np.flatnonzero(values.any(axis=1))
+        if len(used):
+            sent.append((block, used.astype(np.uint16).tobytes(), values[used].astype(np.float32).tobytes()))
+    block, used, values = zip(*sent, strict=True) if sent else ((), (), ())
+    yield pa.record_batch({"block": pa.array(block, pa.int64()), "used": pa.array(used, pa.binary()), "counts": pa.array(values, pa.binary())})
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-            total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), dtype=np.float64)
+        for block, used, counts in zip(batch.column("block").to_pylist(), batch.column("used"), batch.column("counts"), strict=True):
+            rows = np.frombuffer(used.as_buffer(), dtype=np.uint16)
+            sums = total.setdefault(block, np.zeros((BLOCK, STATES)))
+            sums[rows] += np.frombuffer(counts.as_buffer(), dtype=np.float32).reshape(-1, STATES)
     yield pa.record_batch({"block": pa.array(list(total), pa.int64()), "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())})
 
 
-def _next_model(texts: DataFrame, model: HiddenMarkovModel, frequency: np.ndarray, end: int) -> HiddenMarkovModel:
-    """One round of Baum-Welch over all texts, given as symbols."""
+def _next_model(texts: DataFrame, model: HiddenMarkovModel, frequency: np.ndarray, end: int) -> tuple[HiddenMarkovModel, float]:
+    """One round of Baum-Welch over all texts, given as symbols, and their log likelihood before it."""
     sent = texts.sparkSession.sparkContext.broadcast(model)
     sums = (
-        texts.mapInArrow(partial(_expect, model=sent, end=end), "block long, counts binary")
+        texts.mapInArrow(partial(_expect, model=sent, end=end), "block long, used binary, counts binary")
         .repartition("block").mapInArrow(_add_blocks, "block long, counts binary").collect()
     )
     sent.destroy()
-    rows = 1 + STATES + len(frequency)
+    rows = 2 + STATES + len(frequency)
     found = np.zeros((-(-rows // BLOCK), BLOCK * STATES))
     for block, counts in sums:
         found[block] = np.frombuffer(counts, dtype=np.float64)
     found = found.reshape(-1, STATES)[:rows]
-    return fitted(found[0], found[1:1 + STATES], found[1 + STATES:], frequency)
+    return fitted(found[1], found[2:2 + STATES], found[2 + STATES:], frequency), float(found[0, 0])
 
 
 def forward_scores(model: HiddenMarkovModel, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -371,9 +390,13 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     end_symbol = int(vocabulary.symbols(np.array([END]))[0])
     words = spark.sparkContext.broadcast(vocabulary)
     path = write_scratch(texts.mapInArrow(partial(_as_symbols, vocabulary=words), "symbols binary"), "symbols")
-    encoded = spark.read.parquet(path)
-    for _ in range(ROUNDS):
-        model = _next_model(encoded, model, frequency, end_symbol)
+    encoded = spark.read.parquet(path).coalesce(max(spark.sparkContext.defaultParallelism, -(-total // TASK_TOKENS)))
+    before = -math.inf
+    for _ in range(MOST_ROUNDS):
+        model, likelihood = _next_model(encoded, model, frequency, end_symbol)
+        if likelihood - before < LEAST_GAIN * total:
+            break
+        before = likelihood
     discard(spark, path)
     return LanguageModel(vocabulary, model, counts)
 

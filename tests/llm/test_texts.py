@@ -180,7 +180,7 @@ def test_every_round_counts_all_texts_as_whole_chains(spark, monkeypatch):
         draw.dirichlet(np.ones(k)), draw.dirichlet(np.ones(k), size=k), draw.dirichlet(np.ones(6), size=k).T
     )
     texts = [np.append(draw.choice([0, 1, 2, 3, 5], n), end).astype(np.int32) for n in (0, 1, 2, 3, 5, 6, 17, 40)]
-    starts, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros((6, k))
+    starts, moves, emits, likelihood = np.zeros(k), np.zeros((k, k)), np.zeros((6, k)), 0.0
     for text in texts:
         ahead, behind = [model.start * model.emit[text[0]]], [np.ones(k)]
         for s in text[1:]:
@@ -188,17 +188,19 @@ def test_every_round_counts_all_texts_as_whole_chains(spark, monkeypatch):
         for s in text[:0:-1]:
             behind.insert(0, model.move @ (model.emit[s] * behind[0]))
         total = ahead[-1].sum()
+        likelihood += math.log(total)
         starts += ahead[0] * behind[0] / total
         for t, s in enumerate(text):
             emits[s] += ahead[t] * behind[t] / total
             if t:
                 moves += np.outer(ahead[t - 1], model.emit[s] * behind[t]) * model.move / total
     found = language_model.expected_counts(model, np.concatenate(texts), end)
-    for got, expected in zip(found, (starts, moves, emits), strict=True):
+    for got, expected in zip(found, (starts, moves, emits, likelihood), strict=True):
         np.testing.assert_allclose(got, expected, rtol=1e-3, atol=1e-4)
     frequency = np.full(6, 1 / 6)
     table = spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "symbols binary").repartition(3)
-    trained = language_model._next_model(table, model, frequency, end)
+    trained, before = language_model._next_model(table, model, frequency, end)
+    assert before == pytest.approx(likelihood, rel=1e-5)
     for got, expected in zip(trained, language_model.fitted(starts, moves, emits, frequency), strict=True):
         np.testing.assert_allclose(got, expected, rtol=1e-3, atol=1e-5)
 
