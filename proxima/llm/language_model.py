@@ -30,6 +30,7 @@ from proxima.session import discard, materialise, write_scratch
 
 SYMBOLS = 1 << 17
 STATES = 8
+START_BITS = 18
 #: Training ends when a round gains less than this many nats a token, or after ``MOST_ROUNDS``.
 LEAST_GAIN = 2e-3
 MOST_ROUNDS = 64
@@ -80,7 +81,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary(NamedTuple):
-    """The commonest words by hash, their counts, and totals over all words and the rare ones."""
+    """The commonest words by hash, their counts, and totals over all words and the rare ones.
+
+    ``starts`` says where the words with each value of the first ``START_BITS`` bits begin.
+    """
 
     words: np.ndarray
     counts: np.ndarray
@@ -88,13 +92,21 @@ class Vocabulary(NamedTuple):
     types: int
     rare_tokens: int
     rare_types: int
+    starts: np.ndarray
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in ``words``; the number of words for a rare or unknown one."""
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int32)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, place, len(self.words)).astype(np.int32)
+        first_bits = (hashes >> np.uint64(64 - START_BITS)).astype(np.int64)
+        place, after = self.starts[first_bits], self.starts[first_bits + 1]
+        found = np.full(len(hashes), len(self.words), dtype=np.int32)
+        sought = np.flatnonzero(place < after)
+        while len(sought):
+            here = place[sought]
+            hit = self.words[here] == hashes[sought]
+            found[sought[hit]] = here[hit]
+            sought = sought[~hit & (here + 1 < after[sought])]
+            place[sought] += 1
+        return found
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -320,7 +332,11 @@ def _score(batches: Iterator[pa.RecordBatch], vocabulary, model) -> Iterator[pa.
         first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, _, _, f in held]))])
         n, text = len(first) - 1, np.repeat(np.arange(len(first) - 1), np.diff(first))
         rare = symbols == len(known.words)
-        pairs = np.unique(np.rec.fromarrays([text[rare], hashes[rare]]), return_counts=True) if rare.any() else None
+        order = np.flatnonzero(rare)
+        order = order[np.lexsort((hashes[order], text[order]))]
+        fresh = np.ones(len(order), dtype=bool)
+        fresh[1:] = (text[order[1:]] != text[order[:-1]]) | (hashes[order[1:]] != hashes[order[:-1]])
+        begins = np.flatnonzero(fresh)
         counted = np.bincount(text, ~rare, n).astype(np.int64)
         columns = {
             "row_id": row + np.arange(n),
@@ -331,9 +347,10 @@ def _score(batches: Iterator[pa.RecordBatch], vocabulary, model) -> Iterator[pa.
         }
         ids = pa.concat_arrays([i for i, _, _, _ in held])
         out = pa.table({"doc_id": ids, **{k: pa.array(v) for k, v in columns.items()}, "word": pa.nulls(n, pa.int64())})
-        if pairs:
-            found = {"row_id": row + pairs[0]["f0"], "n_tokens": pairs[1].astype(np.int64), "word": pairs[0]["f1"].view(np.int64)}
-            rares = pa.table({name: pa.array(found[name]) if name in found else pa.nulls(len(pairs[1]), out.schema.field(name).type) for name in out.column_names})
+        if len(begins):
+            chosen = order[begins]
+            found = {"row_id": row + text[chosen], "n_tokens": np.diff(begins, append=len(order)), "word": hashes[chosen].view(np.int64)}
+            rares = pa.table({name: pa.array(found[name]) if name in found else pa.nulls(len(begins), out.schema.field(name).type) for name in out.column_names})
             out = pa.concat_tables([out, rares])
         row += n
         return out.combine_chunks()
@@ -378,7 +395,8 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
     order = np.argsort(hashes)
     shown = head["n"].to_numpy(dtype=np.int64)[order]
     total, types = int(steps["tokens"].sum()), int(steps["types"].sum())
-    vocabulary = Vocabulary(hashes[order], shown, total, types, total - int(shown.sum()), types - len(shown))
+    starts = np.searchsorted(hashes[order] >> np.uint64(64 - START_BITS), np.arange((1 << START_BITS) + 1, dtype=np.uint64)).astype(np.int32)
+    vocabulary = Vocabulary(hashes[order], shown, total, types, total - int(shown.sum()), types - len(shown), starts)
 
     frequency = np.append(shown + 1, vocabulary.rare_tokens + vocabulary.rare_types + 1).astype(np.float64)
     frequency /= frequency.sum()
