@@ -15,6 +15,8 @@ and in open country alike.  Sites are only copied to cells that hold a point.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,10 @@ from proxima.session import materialise
 from proxima.sources.raw import spread
 
 # Radii, in km, of the grids that searches use.  The last one spans the sphere.
-SEARCH_RADII = tuple(0.125 * 3.0**i for i in range(12))
+SEARCH_RADII = tuple(0.125 * 3.0**i for i in range(-2, 12))
+
+# Grids from this radius on take their sites from what its cells keep.
+SPARSE_RADIUS_KM = SEARCH_RADII[3]
 
 # Cell size, in km, of the points that share one probe; and where sites are as dense as points.
 PROBE_CELL_KM = 0.375
@@ -38,6 +43,28 @@ SALTS = 16
 # Added to every bound, in km: more than rounding can take from a distance.
 BOUND_SLACK_KM = 0.001
 
+# Sites, copied to their cells, that every task may hold; more than that are shuffled to the points.
+SITES_PER_TASK = 500_000
+
+# Points that one task joins with the sites within 1 km of them; fewer for larger areas.
+POINTS_PER_TASK = 25_000
+
+
+def in_every_task(sites: DataFrame) -> DataFrame:
+    """Lets every task hold all of the stored ``sites`` if they are few.
+
+    The points then stay where they are, and so do their pairs, which are many times
+    more: grouping pairs by what the points are dealt by moves nothing.
+    """
+    return F.broadcast(sites) if sites.count() <= SITES_PER_TASK else sites
+
+
+def dealt(points: DataFrame, *keys: str, radius_km: float = 1.0) -> DataFrame:
+    """Deals stored points by ``keys``, over as many tasks as their pairs within ``radius_km`` ask for."""
+    wanted = math.ceil(points.count() * max(1.0, radius_km**2) / POINTS_PER_TASK)
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, wanted)
+    return points.repartition(tasks, *keys)
+
 
 def radius_join(points: DataFrame, sites: DataFrame, radius_km: float,
                 point_lat: str, point_lon: str, site_lat: str, site_lon: str,
@@ -46,12 +73,11 @@ def radius_join(points: DataFrame, sites: DataFrame, radius_km: float,
 
     Equi-joins points and sites on grid cells (and on the ``on`` columns), then
     keeps pairs whose great-circle distance is below the radius.  Rows with a
-    null coordinate never match.
+    null coordinate never match.  Where sites are few, points stay in their tasks.
     """
     grid = Grid(radius_km)
-    joined = grid.add_cell(points, point_lat, point_lon).join(
-        grid.add_cells_around(sites, site_lat, site_lon), ["_band", "_cell", *on]
-    ).drop("_band", "_cell")
+    around = in_every_task(materialise(grid.add_cells_around(sites, site_lat, site_lon), "sites-around"))
+    joined = grid.add_cell(points, point_lat, point_lon).join(around, ["_band", "_cell", *on]).drop("_band", "_cell")
     d = haversine_km(F.col(point_lat), F.col(point_lon), F.col(site_lat), F.col(site_lon))
     return joined.withColumn(distance, d).where(F.col(distance) < F.lit(radius_km))
 
@@ -72,15 +98,21 @@ def _on_grids(rows: DataFrame, radii) -> DataFrame:
 def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on: list[str], probe_km: float = PROBE_CELL_KM) -> DataFrame:
     """Adds ``_bound``: no less than the distance to the k-th site with its own ``names``.
 
-    It is null where fewer than ``k`` such sites exist.
+    It is null where fewer than ``k`` such sites exist.  Large cells choose among the
+    sites that smaller ones keep: a small cell that leaves any out keeps ``k`` at least.
     """
-    placed = Grid(F.col("_radius")).add_cell(_on_grids(sites, SEARCH_RADII), "site_lat", "site_lon")
-    distinct = placed.groupBy(*_CELL, *on, *names).agg(F.min(F.struct("site_lat", "site_lon")).alias("_site"))
     order = Window.partitionBy(*_CELL, *on).orderBy(F.xxhash64(*names), *names)
+
+    def kept_on(rows: DataFrame, radii) -> DataFrame:
+        placed = Grid(F.col("_radius")).add_cell(_on_grids(rows, radii), "site_lat", "site_lon")
+        distinct = placed.groupBy(*_CELL, *on, *names).agg(F.min(F.struct("site_lat", "site_lon")).alias("_site"))
+        return distinct.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= KEPT_PER_CELL * k)
+
+    place = [c for c in ("site_lat", "site_lon") if c not in names]
+    few = materialise(kept_on(sites, [SPARSE_RADIUS_KM]).select(*on, *names, *[f"_site.{c}" for c in place]), "sparse-sites")
+    fine, coarse = ([r for r in SEARCH_RADII if (r < SPARSE_RADIUS_KM) == small] for small in (True, False))
     kept = materialise(
-        distinct.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= KEPT_PER_CELL * k)
-        .groupBy(*_CELL, *on).agg(F.collect_list("_site").alias("_sites")),
-        "kept-sites",
+        kept_on(sites, fine).unionByName(kept_on(few, coarse)).groupBy(*_CELL, *on).agg(F.collect_list("_site").alias("_sites")), "kept-sites"
     )
     group_cell = ["_group_band", "_group_cell"]
     points = spread(materialise(
@@ -109,22 +141,26 @@ def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on:
     )
 
 
-def pairs_within_bound(points: DataFrame, sites: DataFrame, on: list[str]) -> DataFrame:
+def pairs_within_bound(points: DataFrame, sites: DataFrame, on: list[str], by: tuple[str, ...] = ("point_lat", "point_lon")) -> DataFrame:
     """Every point with the sites no farther than its ``_bound`` (null: all sites).
 
-    A cell's points are dealt over several keys, and sites are copied to those
-    cells and keys that hold any point.
+    Points are dealt by the ``by`` columns and stay there if there are few sites.
+    Otherwise a cell's points are dealt over several keys, and sites are copied to
+    those cells and keys that hold any point.
     """
     covering = F.coalesce(*[F.when(F.col("_bound") <= r, F.lit(r)) for r in SEARCH_RADII], F.lit(SEARCH_RADII[-1]))
     salt = F.pmod(F.xxhash64("point_lat", "point_lon"), F.lit(SALTS)).alias("_salt")
-    keyed = spread(materialise(_with_cell(points.withColumn("_radius", covering)).select("*", salt), "bounded-points"))
+    keyed = materialise(_with_cell(points.withColumn("_radius", covering)).select("*", salt), "bounded-points")
     used = [r["_radius"] for r in keyed.select("_radius").distinct().collect()]  # no more than there are grids
     around = Grid(F.col("_radius")).add_cells_around(_on_grids(sites, used or SEARCH_RADII[:1]), "site_lat", "site_lon")
-    copies = around.join(keyed.select(*_CELL, *on, "_salt").distinct(), [*_CELL, *on])
+    cell = [*_CELL, *on]
+    if sites.count() * 9 * len(used) <= SITES_PER_TASK:
+        pairs = dealt(keyed, *by).join(F.broadcast(around), cell)
+    else:
+        pairs = spread(keyed).join(around.join(keyed.select(*cell, "_salt").distinct(), cell), [*cell, "_salt"])
     d = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("site_lat"), F.col("site_lon"))
     return (
-        keyed.join(copies, [*_CELL, *on, "_salt"])
-        .withColumn("distance_km", d)
+        pairs.withColumn("distance_km", d)
         .where(F.col("_bound").isNull() | (F.col("distance_km") <= F.col("_bound")))
         .drop(*_CELL, "_salt", "_bound")
     )
@@ -162,7 +198,7 @@ def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], ke
     places = materialise(sites.dropna(subset=["site_lat", "site_lon"]), "places")
     bounded = _bounded(points, places, names, k, on)
     nearest = F.min("_bound").over(Window.partitionBy(*group))
-    pairs = pairs_within_bound(bounded.withColumn("_bound", nearest), places, on)
+    pairs = pairs_within_bound(bounded.withColumn("_bound", nearest), places, on, tuple(group))
     # Identical candidates (the same tuple reached from two points of a
     # group) share a dense rank, so ranking needs no separate distinct
     # pass; the rank filter is applied before and after the shuffle.

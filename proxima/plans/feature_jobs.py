@@ -11,12 +11,12 @@ from proxima.operators.features import (
     closest_view,
     count_view,
     geocode,
+    near_tuples,
     pairs_within,
     pivot_closest,
     point_minima,
     sale_points,
     site_points,
-    tuples_of_pairs,
 )
 from proxima.operators.reports import (
     category_long,
@@ -58,7 +58,7 @@ def geocode_facilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def facilities_count_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per address, distinct nearby sites (under 1 km) of the four categories."""
     inp = Inputs(spark, sf_dir)
-    view = count_view(tuples_of_pairs(pairs_within(inp.sales, inp.geocoded, NEARBY_KM)))
+    view = count_view(near_tuples(inp.sales, inp.geocoded, NEARBY_KM))
     view.createOrReplaceTempView("dwh_facilities_count")
     return spark.table("dwh_facilities_count")
 
@@ -120,7 +120,7 @@ def multi_radius_counts(spark: SparkSession, sf_dir: str, radii=(1, 2, 5)) -> Da
     """
     inp = Inputs(spark, sf_dir)
     sites = inp.geocoded.where(F.col("facility_display_name").isin(*FEATURE_CATEGORIES))
-    tuples = tuples_of_pairs(pairs_within(inp.sales, sites, float(max(radii))))
+    tuples = near_tuples(inp.sales, sites, float(max(radii)))
     counts = tuples.groupBy("property_address").agg(
         *[
             F.count(F.when((F.col("facility_category") == c) & (F.col("facility_proximity") < r), F.lit(1))).alias(
@@ -179,7 +179,7 @@ def pairs_within_radius(spark: SparkSession, sf_dir: str, radius_km: float = NEA
 def count_by_category_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearby distinct-site counts per address for every category, long form."""
     inp = Inputs(spark, sf_dir)
-    return category_long(tuples_of_pairs(pairs_within(inp.sales, inp.geocoded, NEARBY_KM)))
+    return category_long(near_tuples(inp.sales, inp.geocoded, NEARBY_KM))
 
 
 def address_proximity_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def approx_nearby_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearby counts per address and category (exact from the radius join)."""
     inp = Inputs(spark, sf_dir)
     sites = inp.geocoded.where(F.col("facility_display_name").isin(*FEATURE_CATEGORIES))
-    counts = count_view(tuples_of_pairs(pairs_within(inp.sales, sites, NEARBY_KM)))
+    counts = count_view(near_tuples(inp.sales, sites, NEARBY_KM))
     out = inp.sales.select("property_address").distinct().join(counts, "property_address", "left")
     return out.select(
         "property_address",

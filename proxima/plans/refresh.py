@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from proxima.operators.features import address_features, count_view, geocode, pairs_within, tuples_of_pairs
+from proxima.operators.features import address_features, count_view, geocode, near_tuples
 from proxima.plans.feature_jobs import FEATURE_TABLE, features_of_sales
 from proxima.plans.load_jobs import (
     FACILITIES_TABLE,
@@ -134,7 +134,7 @@ class Refresh:
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
         geo.createOrReplaceTempView("stg_recreation_locations")
-        count_view(tuples_of_pairs(pairs_within(sales, geo, self.radius_km))).createOrReplaceTempView(
+        count_view(near_tuples(sales, geo, self.radius_km)).createOrReplaceTempView(
             "dwh_facilities_count"
         )
 
@@ -142,7 +142,7 @@ class Refresh:
         """Replace the stored pair table: distinct tuples within the radius."""
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
-        self.lake.replace_all(NEAR_PAIRS_TABLE, tuples_of_pairs(pairs_within(sales, geo, self.radius_km)))
+        self.lake.replace_all(NEAR_PAIRS_TABLE, near_tuples(sales, geo, self.radius_km))
 
     def build_features(self) -> None:
         """Replace the per-address and per-sale feature tables in full."""
