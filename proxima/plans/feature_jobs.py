@@ -317,10 +317,8 @@ def site_demand_within_radius(spark: SparkSession, sf_dir: str, radius_km: float
     inp = Inputs(spark, sf_dir)
     keys = ["facility_location", "facility_category", "facility_type", "site_latitude", "site_longitude"]
     pairs = pairs_within(inp.sales, inp.geocoded, radius_km)
-    demand = pairs.groupBy(*keys).agg(
-        F.count_distinct("property_address").alias("addresses"),
-        F.count_distinct("property_address", "sale_latitude", "sale_longitude").alias("points"),
-    )
+    by_address = pairs.groupBy("property_address", *keys).agg(F.count("*").alias("points"))  # pairs are distinct
+    demand = by_address.groupBy(*keys).agg(F.count("*").alias("addresses"), F.sum("points").alias("points"))
     out = site_points(inp.geocoded).join(demand, keys, "left")
     return out.select(*keys, F.coalesce("addresses", F.lit(0)).alias("addresses"), F.coalesce("points", F.lit(0)).alias("points"))
 
