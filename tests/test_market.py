@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, km
 from proxima.operators.feature_changes import affected_addresses, by_category, changed_sites, feature_differences, updated_features
 from proxima.operators.features import address_features
+from proxima.operators import spatial
 from proxima.operators.homes import comparable_homes, listing_periods
 from proxima.plans.market_jobs import new_sites
 from proxima.session import materialise
@@ -54,6 +55,22 @@ def test_comparable_homes_match_all_pairs(sales):
     assert {(r.property_address, r.latitude, r.longitude, r.comparable_rank): (r.comparable_address, r.comparable_price, round(r.distance_km, 6)) for r in got} == expected
 
 
+def test_searches_among_many_places_move_no_pairs(spark, sales, monkeypatch):
+    few = {tuple(r) for r in comparable_homes(sales).collect()}
+    monkeypatch.setattr(spatial, "SITES_PER_TASK", 0)
+    monkeypatch.setattr(spatial, "POINTS_PER_KEY", 3)
+    assert {tuple(r) for r in comparable_homes(sales).collect()} == few
+    points = sales.select(F.col("latitude").alias("point_lat"), F.col("longitude").alias("point_lon")).dropna().distinct()
+    sites = sales.select("property_address", F.col("latitude").alias("site_lat"), F.col("longitude").alias("site_lon")).dropna()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = spatial.nearest_names(points, sites, "property_address", 2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange" not in plan[:plan.index("SortMergeJoin")]
+
+
 def test_one_home_has_nothing_to_compare(spark, sales):
     assert comparable_homes(sales.where("property_address = '2 Tower Rd'")).collect() == []
     assert comparable_homes(sales.limit(0)).collect() == []
