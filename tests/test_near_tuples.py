@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from proxima.functions.geo import haversine_km
-from proxima.operators.features import near_tuples, pairs_within, site_points
+from proxima.operators.features import address_features, near_tuples, pairs_within, site_points
+from proxima.session import materialise
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +39,10 @@ def test_pairs_are_counted_by_address_without_moving_them(tables, near):
     counts = near(*tables, 1.0).groupBy("property_address").count()
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("BroadcastHashJoin")]
+
+
+def test_features_from_stored_tuples_equal_those_computed_anew(tables):
+    sales, sites = tables
+    stored = materialise(near_tuples(sales, sites), "test-tuples")
+    expected = {tuple(r) for r in address_features(sales, sites).collect()}
+    assert {tuple(r) for r in address_features(sales, sites, near=stored).collect()} == expected
