@@ -145,10 +145,10 @@ class Refresh:
         self.lake.replace_all(NEAR_PAIRS_TABLE, near_tuples(sales, geo, self.radius_km))
 
     def build_features(self) -> None:
-        """Replace the per-address and per-sale feature tables in full."""
+        """Replace the per-address and per-sale feature tables in full, from the stored pairs."""
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
-        self.lake.replace_all(ADDRESS_TABLE, address_features(sales, geo, radius_km=self.radius_km))
+        self.lake.replace_all(ADDRESS_TABLE, address_features(sales, geo, radius_km=self.radius_km, near=self.lake.read(NEAR_PAIRS_TABLE)))
         features = self.lake.read(ADDRESS_TABLE)
         self.lake.replace_all(FEATURE_TABLE, features_of_sales(sales.select("property_address", "price"), features))
         features.select("property_address", *[c for c in features.columns if c.endswith("_proximity")]).createOrReplaceTempView("dwh_facilities_closest")
