@@ -22,7 +22,7 @@ from proxima.operators.cleaning import (
 )
 from proxima.plans.context import Inputs
 from proxima.plans.sources import RawTables
-from proxima.plans.tables import FACILITIES_SCHEMA, POSTAL_SCHEMA, QUARANTINE_SCHEMA, SALES_SCHEMA, Lake
+from proxima.plans.tables import FACILITIES_SCHEMA, POSTAL_SCHEMA, QUARANTINE_SCHEMA, SALES_SCHEMA, Lake, writing_by_tag
 from proxima.settings import FACILITIES_DATASET, POSTAL_DATASET, SALES_DATASET
 from proxima.sources.raw import ROWS_OF_DATASET, current_landings, rows_of_landings
 
@@ -154,7 +154,8 @@ def replay_raw_snapshot(spark: SparkSession, sf_dir: str, dataset: str = SALES_D
     lake = Lake.fresh(spark)
     source = getattr(raw, ROWS_OF_DATASET[dataset])
     snapshot = lake.path(f"raw_{dataset.replace('-', '_')}")
-    rows_of_landings(source, current_landings(raw.landings, dataset)).write.partitionBy("extract_tag").parquet(snapshot)
+    with writing_by_tag(spark):
+        rows_of_landings(source, current_landings(raw.landings, dataset)).write.partitionBy("extract_tag").parquet(snapshot)
     schema = T.StructType([*source.schema.fields, T.StructField("extract_tag", T.StringType())])
     return spark.read.schema(schema).parquet(snapshot).where(F.col("extract_tag") == tag).select(*source.columns)
 

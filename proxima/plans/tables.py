@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,27 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("extract_tag", T.StringType()),
 ])
 
+# Tags whose files one task writes side by side; a task with more sorts the rest by tag.
+OPEN_FILES = 16
+
+
+@contextmanager
+def writing_by_tag(spark: SparkSession, overwrite: str = "static") -> Iterator[None]:
+    """Settings for a write that is partitioned by tag.
+
+    A task keeps a file open for each tag, so it needs no sorted copy of its rows.
+    """
+    wanted = {"spark.sql.sources.partitionOverwriteMode": overwrite, "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _check_tag(tag: str) -> str:
     if not TAG_PATTERN.match(tag):
         raise ValueError(f"not a run tag: {tag!r}")
@@ -127,13 +150,8 @@ class Lake:
         cols = self.columns(table)
         seen = Observation(f"tags_{table}")
         observed = df.select(*cols).observe(seen, F.collect_set("extract_tag").alias("tags"), F.count("*").alias("rows"))
-        conf = self.spark.conf
-        before = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
+        with writing_by_tag(self.spark, overwrite="dynamic"):
             observed.write.insertInto(self.name(table), overwrite=True)
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", before)
         written = set(seen.get.get("tags") or [])
         self.rows_written[table] = seen.get.get("rows", 0)
         for tag in tags:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from proxima.plans.tables import SALES_SCHEMA, Lake
+from proxima.plans.tables import SALES_SCHEMA, Lake, writing_by_tag
 
 A, B = "20260101T000000", "20260108T000000"
 
@@ -38,3 +38,11 @@ def test_empty_reload_clears_only_its_tag(spark):
     lake.replace_batches("sales", _rows(spark, [("a", "x", 1, 1.0, 1.0, A), ("b", "x", 1, 1.0, 1.0, B)]), [A, B])
     lake.replace_batches("sales", _rows(spark, []), [A])
     assert _addresses(lake) == ["b"]
+
+
+def test_rows_are_written_by_tag_without_sorting_them(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with writing_by_tag(spark):
+        assert int(spark.conf.get(name)) > 1
+    assert spark.conf.get(name) == before
