@@ -94,18 +94,27 @@ def _score(batches: Iterator[pa.RecordBatch], weights) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"doc_id": part.column("doc_id"), "score": pa.array(scores)})
 
 
-def train_toxicity(labelled: DataFrame) -> np.ndarray:
+def train_toxicity(labelled: DataFrame, labels: DataFrame | None = None) -> np.ndarray:
     """Feature weights learned from ``text`` and ``label`` (1 toxic, 0 not).
 
+    Labels may come as a table of their own, with one ``label`` per ``doc_id``.  Texts
+    and labels then meet where the texts are needed, so that texts move only once.
+
     Uses every row with a label; ``doc_id`` only deals the rows over shards of
     about ``SHARD_ROWS``.  Without any row the weights give every text a score
     of practically zero.  The result has a fixed number of slots.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    shards = max(1, round(labelled.select("label").count() / SHARD_ROWS))
+    label = F.col("label").cast("int").alias("label")
+    if labels is None:
+        labelled = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "text", label)
+        shards = max(1, round(labelled.select("label").count() / SHARD_ROWS))
+        dealt = labelled.repartition(shards, F.xxhash64("doc_id"))
+    else:
+        labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", label)
+        shards = max(1, round(labelled.select("doc_id").join(labels, "doc_id").count() / SHARD_ROWS))
+        dealt = labelled.select("doc_id", "text").repartition(shards, "doc_id").join(labels.repartition(shards, "doc_id"), "doc_id")
     sums = (
-        labelled.repartition(shards, F.xxhash64("doc_id"))
-        .mapInArrow(_train, "slot long, weight double")
+        dealt.mapInArrow(_train, "slot long, weight double")
         .groupBy("slot")
         .agg(F.sum("weight").alias("weight"))
         .toPandas()
@@ -139,7 +148,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    weights = train_toxicity(documents.where(~held_out).join(labels, "doc_id"))
+    weights = train_toxicity(documents.where(~held_out), labels)
     return score_toxicity(documents, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -217,6 +217,9 @@ def test_toxic_words_are_learned(spark):
     weights = toxicity.train_toxicity(table.where("doc_id < 600"))
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, weights).collect()}
     assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows[600:])
+    apart = toxicity.train_toxicity(table.where("doc_id < 600").drop("label"), table.select("doc_id", "label"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table, apart).collect()}
+    assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows[600:])
 
 
 def test_poor_texts_are_rejected(spark):
