@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from proxima.functions.geo import Grid, haversine_km
 from proxima.session import materialise
+from proxima.settings import EARTH_RADIUS_KM
 from proxima.sources.raw import spread
 
 # Radii, in km, of the grids that searches use.  The last one spans the sphere.
@@ -53,6 +54,10 @@ SITES_PER_TASK = 500_000
 POINTS_PER_TASK = 25_000
 
 
+# Cells whose points share the sites that can be the closest to them.
+CANDIDATE_GRID = Grid(PROBE_CELL_KM)
+
+
 def in_every_task(sites: DataFrame) -> DataFrame:
     """Lets every task hold all of the stored ``sites`` if they are few.
 
@@ -139,6 +144,7 @@ def _bounded(points: DataFrame, sites: DataFrame, names: list[str], k: int, on:
         *probe, F.get(F.sort_array(distances), F.lit(k - 1)).alias("_found")
     )
     way = haversine_km(F.col("point_lat"), F.col("point_lon"), F.col("probe_lat"), F.col("probe_lon"))
+    found = in_every_task(materialise(found, "found"))  # one row for each group of points, so the points can stay where they are
     return (
         points.join(found, [*group_cell, *on])
         .withColumn("_bound", F.col("_found") + way + F.lit(BOUND_SLACK_KM))
@@ -207,6 +213,38 @@ def closest_per_category(points: DataFrame, sites: DataFrame) -> DataFrame:
     return pairs_within_bound(bounded, places, ["category"]).groupBy(*keys).agg(F.min("distance_km").alias("min_km"))
 
 
+def closest_candidates(points: DataFrame, sites: DataFrame, beyond_km: float) -> DataFrame:
+    """The sites that can be the closest of their category to a point, for every cell that holds points.
+
+    ``points``: ``point_lat`` and ``point_lon``.  ``sites``: ``category``, ``site_lat``
+    and ``site_lon``.  Returns the columns of ``sites`` with the ``_band`` and ``_cell`` of
+    the points on ``CANDIDATE_GRID``.  Cells whose points all have a site of the
+    category closer than ``beyond_km`` are left out.  There are as many rows as the area
+    of the points asks for, however many points it holds.
+    """
+    low, high = (lambda c: F.min(c).cast("double")), (lambda c: F.max(c).cast("double"))
+    boxes = CANDIDATE_GRID.add_cell(points.dropna(subset=["point_lat", "point_lon"]), "point_lat", "point_lon").groupBy("_band", "_cell").agg(
+        ((low("point_lat") + high("point_lat")) / 2).alias("point_lat"), ((low("point_lon") + high("point_lon")) / 2).alias("point_lon"),
+        ((high("point_lat") - low("point_lat")) / 2).alias("_up"), ((high("point_lon") - low("point_lon")) / 2).alias("_across"),
+    )
+    # No point of a cell is farther from the middle than the way along its meridian and then along the middle's parallel.
+    half_round = F.lit(math.pi * EARTH_RADIUS_KM)
+    across = haversine_km(F.col("point_lat"), F.lit(0.0), F.col("point_lat"), F.col("_across"))
+    way = F.radians("_up") * EARTH_RADIUS_KM + F.when(F.col("_across") < 180.0, across).otherwise(half_round) + BOUND_SLACK_KM
+    cell = {"_band": "_home_band", "_cell": "_home_cell"}
+    middles = boxes.withColumnsRenamed(cell).withColumn("_way", way).drop("_up", "_across")
+    places = materialise(sites.select("category", "site_lat", "site_lon").dropna().distinct(), "places")
+    probes = materialise(middles, "middles").join(F.broadcast(places.select("category").distinct()))
+    bounded = _bounded(probes, places, ["site_lat", "site_lon"], 1, ["category"])
+    pairs = pairs_within_bound(bounded.withColumn("_bound", F.col("_bound") + 2 * F.col("_way")), places, ["category"])
+    closest = F.min("distance_km").over(Window.partitionBy(*cell.values(), "category"))
+    return (
+        pairs.withColumn("_closest", closest)
+        .where((F.col("_closest") + F.col("_way") >= beyond_km) & (F.col("distance_km") <= F.col("_closest") + 2 * F.col("_way")))
+        .select(*[F.col(new).alias(old) for old, new in cell.items()], "category", "site_lat", "site_lon")
+    )
+
+
 def ranked_by_distance(points: DataFrame, sites: DataFrame, group: list[str], keep: list[str],
                        order: list[str], k: int, on: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` closest distinct candidates of every group, ranked.

@@ -46,3 +46,30 @@ def test_features_from_stored_tuples_equal_those_computed_anew(tables):
     stored = materialise(near_tuples(sales, sites), "test-tuples")
     expected = {tuple(r) for r in address_features(sales, sites).collect()}
     assert {tuple(r) for r in address_features(sales, sites, near=stored).collect()} == expected
+
+
+def test_features_equal_those_of_all_pairs_and_homes_stay_where_they_are(spark):
+    """Made-up homes in a few crowded cells and far away, one on each side of the date line."""
+    crowd = [(f"home {n}", 43.6 + (n % 17) * 0.0011, -79.4 + (n % 23) * 0.0013) for n in range(120)]
+    sales = spark.createDataFrame(
+        [*crowd, ("home 3", 43.9, -79.1), ("zero", 0.0, 0.0), ("nowhere", None, None), ("half", 43.6, None), ("east", -16.0, 179.999), ("west", -16.0, -179.999)],
+        "property_address string, latitude float, longitude float")
+    sites = spark.createDataFrame(
+        [(f"site {n}", ("Outdoor Pool", "Sport Field")[n % 2], "made-up type", 43.5 + (n % 7) * 0.031, -79.5 + (n % 11) * 0.027) for n in range(70)]
+        + [("island", "Outdoor Rink", "made-up type", -16.01, 179.9)],
+        "location_name string, facility_display_name string, facility_type string, latitude float, longitude float")
+    d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("site_latitude"), F.col("site_longitude"))
+    expected = {}
+    for r in sales.crossJoin(site_points(sites)).withColumn("d", d).collect():
+        if r.d is not None:
+            expected.setdefault((r.property_address, r.facility_category), set()).add((r.facility_location, r.d))
+    features = address_features(sales, sites)
+    got = features.collect()
+    assert {r.property_address for r in got} == {r.property_address for r in sales.collect()} and len(got) == 125
+    for r in got:
+        for category, prefix in (("Outdoor Pool", "outdoor_pool"), ("Sport Field", "sport_field"), ("Outdoor Rink", "outdoor_rink"), ("Outdoor Track", "outdoor_track")):
+            found = expected.get((r.property_address, category), set())
+            assert r[f"{prefix}_nearby"] == sum(km < 1 for _, km in found)
+            assert r[f"{prefix}_proximity"] == (pytest.approx(min(km for _, km in found), rel=1e-9) if found else None)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("BroadcastHashJoin")]
