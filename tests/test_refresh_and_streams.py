@@ -11,7 +11,7 @@ from proxima.plans.load_jobs import SALES_TABLE
 from proxima.plans.sources import RawTables
 from proxima.plans.tables import Lake
 from proxima.settings import DECIMAL_PATTERN
-from proxima.streaming.sales_stream import APPLIED, LANDED_ROW_SCHEMA, SalesStreamState
+from proxima.streaming.sales_stream import APPLIED, LANDED_ROW_SCHEMA, SalesStreamState, run_sales_stream
 
 
 def test_failed_replacement_keeps_the_old_rows(spark):
@@ -68,3 +68,29 @@ def test_a_stopped_micro_batch_is_applied_on_replay(spark, monkeypatch, stop):
     assert lake.read(SALES_TABLE).count() == clean_sales(batch).count() == 1
     assert lake.read(APPLIED).count() == 1
     assert SalesStreamState(lake).apply(batch, 1) == []
+
+
+def test_a_tag_in_many_files_is_rebuilt_once(spark, monkeypatch, tmp_path):
+    """Made-up sales: six files of one tag, then one of them landed again and a late older landing of another."""
+    def land(landing_id, file_name, price, day):
+        row = (landing_id, "20260104T000000", file_name, None, 2, "0", f"{file_name} Made Up St Toronto, ON", "Annex", price, "43.6", "-79.4")
+        at = F.lit(f"2026-01-{day:02} 00:00:00").cast("timestamp_ntz")
+        spark.createDataFrame([row], LANDED_ROW_SCHEMA).withColumn("landed_at", at).coalesce(1).write.mode("append").parquet(landed)
+
+    landed, rebuilt, write = str(tmp_path / "landed"), [], Lake.replace_batches
+
+    def counted(self, table, df, tags):
+        rebuilt.extend(tags if table == SALES_TABLE else [])
+        write(self, table, df, tags)
+
+    monkeypatch.setattr(Lake, "replace_batches", counted)
+    lake = Lake.fresh(spark)
+    for n in range(6):
+        land(n, f"{n}", "500000", 10)
+    run_sales_stream(spark, landed, lake, str(tmp_path / "checkpoint"), files_per_trigger=2)
+    assert rebuilt == ["20260104T000000"]
+    land(7, "1", "600000", 11)
+    land(8, "2", "700000", 9)
+    run_sales_stream(spark, landed, lake, str(tmp_path / "checkpoint"), files_per_trigger=1)
+    assert sorted(r.price for r in lake.read(SALES_TABLE).collect()) == [500000] * 5 + [600000]
+    assert rebuilt == ["20260104T000000"] * 2
