@@ -130,19 +130,16 @@ class Refresh:
         store_facilities(self.lake, self.raw)
 
     def publish_views(self) -> None:
-        """Publish the geocoded facilities, count and closest views by name."""
-        sales = self.lake.read(SALES_TABLE)
+        """Publish the geocoded facilities by name; the views on pairs and features follow with their tables."""
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
         geo.createOrReplaceTempView("stg_recreation_locations")
-        count_view(near_tuples(sales, geo, self.radius_km)).createOrReplaceTempView(
-            "dwh_facilities_count"
-        )
 
     def build_pairs(self) -> None:
-        """Replace the stored pair table: distinct tuples within the radius."""
+        """Replace the stored pair table, distinct tuples within the radius, and publish the count view on it."""
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
         self.lake.replace_all(NEAR_PAIRS_TABLE, near_tuples(sales, geo, self.radius_km))
+        count_view(self.lake.read(NEAR_PAIRS_TABLE)).createOrReplaceTempView("dwh_facilities_count")
 
     def build_features(self) -> None:
         """Replace the per-address and per-sale feature tables in full, from the stored pairs."""
