@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from proxima.operators.features import address_features, count_view, geocode, near_tuples
+from proxima.operators.features import address_features, count_view, geocode, home_points, near_tuples
 from proxima.plans.feature_jobs import FEATURE_TABLE, features_of_sales
 from proxima.plans.load_jobs import (
     FACILITIES_TABLE,
@@ -33,6 +33,7 @@ from proxima.settings import FACILITIES_DATASET, NEARBY_KM, POSTAL_DATASET, SALE
 from proxima.sources.raw import rows_of_landings
 
 NEAR_PAIRS_TABLE = "stg_recreation_proximities"
+HOME_POINTS_TABLE = "stg_sale_points"
 ADDRESS_TABLE = "dwh_address_features"
 STEPS = ("load_sales", "load_postal", "load_facilities", "publish_views", "build_pairs", "build_features")
 
@@ -135,17 +136,19 @@ class Refresh:
         geo.createOrReplaceTempView("stg_recreation_locations")
 
     def build_pairs(self) -> None:
-        """Replace the stored pair table, distinct tuples within the radius, and publish the count view on it."""
+        """Replace the stored sale points and pair table, distinct tuples within the radius, and publish the count view on it."""
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
-        self.lake.replace_all(NEAR_PAIRS_TABLE, near_tuples(sales, geo, self.radius_km))
+        self.lake.replace_all(HOME_POINTS_TABLE, home_points(sales))
+        self.lake.replace_all(NEAR_PAIRS_TABLE, near_tuples(sales, geo, self.radius_km, homes=self.lake.read(HOME_POINTS_TABLE)))
         count_view(self.lake.read(NEAR_PAIRS_TABLE)).createOrReplaceTempView("dwh_facilities_count")
 
     def build_features(self) -> None:
-        """Replace the per-address and per-sale feature tables in full, from the stored pairs."""
+        """Replace the per-address and per-sale feature tables in full, from the stored points and pairs."""
         sales = self.lake.read(SALES_TABLE)
         geo = geocode(self.lake.read(FACILITIES_TABLE), self.lake.read(POSTAL_TABLE))
-        self.lake.replace_all(ADDRESS_TABLE, address_features(sales, geo, radius_km=self.radius_km, near=self.lake.read(NEAR_PAIRS_TABLE)))
+        near, homes = self.lake.read(NEAR_PAIRS_TABLE), self.lake.read(HOME_POINTS_TABLE)
+        self.lake.replace_all(ADDRESS_TABLE, address_features(sales, geo, radius_km=self.radius_km, near=near, homes=homes))
         features = self.lake.read(ADDRESS_TABLE)
         self.lake.replace_all(FEATURE_TABLE, features_of_sales(sales.select("property_address", "price"), features))
         features.select("property_address", *[c for c in features.columns if c.endswith("_proximity")]).createOrReplaceTempView("dwh_facilities_closest")

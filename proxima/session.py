@@ -44,8 +44,11 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def write_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder, which ``discard`` may remove later."""
-    df.write.mode("error").parquet(path)
+    """Write ``df`` to a new folder, which ``discard`` may remove later.
+
+    Neighbouring homes have the same sites nearby, which this codec makes more of than the default one.
+    """
+    df.write.mode("error").option("compression", "zstd").parquet(path)
     _WRITTEN.add(path)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from proxima.functions.geo import haversine_km
-from proxima.operators.features import address_features, near_tuples, pairs_within, site_points
+from proxima.operators.features import address_features, home_points, near_tuples, pairs_within, site_points
 from proxima.session import materialise
 
 
@@ -48,6 +48,16 @@ def test_features_from_stored_tuples_equal_those_computed_anew(tables):
     assert {tuple(r) for r in address_features(sales, sites, near=stored).collect()} == expected
 
 
+def test_stored_points_serve_tuples_and_features_and_are_not_dealt_again(tables):
+    sales, sites = tables
+    points = materialise(home_points(sales), "test-points")
+    stored = materialise(near_tuples(sales, sites, homes=points), "test-tuples")
+    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in near_tuples(sales, sites).collect()}
+    features = address_features(sales, sites, near=stored, homes=points)
+    assert {tuple(r) for r in features.collect()} == {tuple(r) for r in address_features(sales, sites).collect()}
+    assert "REPARTITION_BY_NUM" not in features._jdf.queryExecution().executedPlan().toString()
+
+
 def test_features_equal_those_of_all_pairs_and_homes_stay_where_they_are(spark):
     """Made-up homes in a few crowded cells and far away, one on each side of the date line."""
     crowd = [(f"home {n}", 43.6 + (n % 17) * 0.0011, -79.4 + (n % 23) * 0.0013) for n in range(120)]
